@@ -52,10 +52,9 @@ def parse_timestamp_check(spark: SparkSession, folder: str) -> DataFrame:
     """Strictly parsed transaction time and whether it agrees with ``unix_time``."""
     raw = _raw(spark, folder)
     ts = parse_timestamp("trans_date_trans_time")
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    seconds = F.timestampdiff("SECOND", epoch, ts)
-    return raw.select(KEY, ts.alias("trans_ts"),
-                      F.when(ts.isNotNull(), seconds == F.col("unix_time")).alias("matches_unix"))
+    parsed = raw.select(KEY, "unix_time", ts.alias("trans_ts"))
+    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', trans_ts)")
+    return parsed.select(KEY, "trans_ts", (seconds == F.col("unix_time")).alias("matches_unix"))
 
 
 def parse_birth_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,8 +305,3 @@ def attach_weights(spark: SparkSession, folder: str, seed: int = 42) -> DataFram
 def row_counts(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Rows and positives at input, usable, train and test."""
     return balance.row_counts(_raw(spark, folder), stratified_split(spark, folder, seed))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "annotations", "logging", "StringIndexer", "Column", "DataFrame", "SparkSession", "F",
-    "FeatureSpec", "log")]

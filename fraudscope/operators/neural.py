@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import keyword_only
+from pyspark import cloudpickle, keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -340,3 +341,8 @@ def score_network(net: TrainedNetwork, df: DataFrame, features: str = "x", thres
 
 def weights_json(net: TrainedNetwork) -> str:
     return json.dumps({"hidden": list(net.spec.hidden), "weights": net.weights.tolist()})
+
+
+# The per-task helpers above run inside executors; ship them with each task by
+# value so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

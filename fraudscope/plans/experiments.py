@@ -260,7 +260,7 @@ def neural_experiment(raw: DataFrame, out: str | None = None, seed: int = 42, ep
     spark = raw.sparkSession
     try:
         weights = balanced_weights(rows.filter(F.col("split") == "train"))
-        nets = [train_network(rows, spec, weights) for spec in
+        nets = [train_network(rows, spec, weights, label="label") for spec in
                 network_specs(epochs, batch, lr, seed, shard_rows)]
         test = rows.filter(F.col("split") == "test")
         parts = [score_network(n, test).select(F.lit(n.spec.name).alias("model"), "label",

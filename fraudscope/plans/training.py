@@ -152,9 +152,7 @@ def mlp_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def training_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per-epoch losses, areas, precision and recall of both networks while they train."""
     _, nets = _networks(spark, folder, ("net_logistic", "net_mlp"))
-    return neural.history_frame(spark, nets).withColumn(
-        "model", F.when(F.col("model") == "net_logistic", "neural_logistic")
-        .when(F.col("model") == "net_mlp", "mlp_classifier").otherwise(F.col("model")))
+    return neural.history_frame(spark, nets)
 
 
 # ---- the main job's models: scoring, saving, importances ------------------------------

@@ -149,3 +149,41 @@ def top_features(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 def early_stopping(spark: SparkSession, folder: str, patience: int = 3) -> DataFrame:
     """The networks' stopping rule applied to logged histories: stop and best epochs."""
     return reports.early_stopping(_table(spark, folder, "epoch_history"), patience)
+
+
+# ---- reference SQL ----------------------------------------------------------------------
+# The same results stated directly in SQL (DuckDB dialect), used by the tests.
+
+LATEST_METRIC_REPORTS_SQL = """
+SELECT DISTINCT run_id, model, framework, reported_at, auc_roc, auc_pr, f1, precision, recall,
+       fraud_precision, fraud_recall, tp, fp, fn
+FROM metric_reports
+QUALIFY reported_at = MAX(reported_at) OVER (PARTITION BY run_id, model)
+"""
+
+FRAMEWORK_COMPARISON_SQL = """
+WITH latest AS (""" + LATEST_METRIC_REPORTS_SQL + """)
+SELECT model, MIN(framework) AS framework, COUNT(DISTINCT run_id) AS runs,
+       AVG(auc_roc) AS mean_auc_roc, AVG(auc_pr) AS mean_auc_pr,
+       AVG(fraud_precision) AS mean_fraud_precision, AVG(fraud_recall) AS mean_fraud_recall
+FROM latest GROUP BY model
+"""
+
+RANK_FEATURES_SQL = """
+SELECT run_id, model, position, feature, importance,
+       CAST(ROW_NUMBER() OVER (PARTITION BY run_id, model ORDER BY importance DESC, position) AS INTEGER)
+           AS rank
+FROM model_importances
+"""
+
+TOP_FEATURES_SQL = """
+SELECT run_id, model, rank, feature, importance FROM (""" + RANK_FEATURES_SQL + """) WHERE rank <= 10
+"""
+
+VARIABLE_IMPORTANCE_SQL = """
+SELECT run_id, model, feature, importance AS relative_importance,
+       CASE WHEN MAX(importance) OVER g <> 0 THEN importance / MAX(importance) OVER g END
+           AS scaled_importance,
+       CASE WHEN SUM(importance) OVER g <> 0 THEN importance / SUM(importance) OVER g END AS percentage
+FROM model_importances WINDOW g AS (PARTITION BY run_id, model)
+"""

@@ -120,3 +120,133 @@ def bucketed_auc_roc(spark: SparkSession, folder: str) -> DataFrame:
 def bucketed_auc_pr(spark: SparkSession, folder: str) -> DataFrame:
     """Precision-recall area on the networks' fixed grid of 200 thresholds."""
     return metrics.bucketed_auc(_clean(spark, folder), GROUP, "PR", 200)
+
+
+# ---- reference SQL ----------------------------------------------------------------------
+# The same results stated directly in SQL over the score table (DuckDB dialect), used
+# by the tests to check the Spark jobs above.
+
+_CLEAN_SCORES = """
+WITH clean AS (
+    SELECT DISTINCT * FROM txn_scores
+    WHERE label IN (0, 1) AND probability IS NOT NULL AND NOT isnan(probability)
+),
+flagged AS (
+    SELECT *, CASE WHEN model IN ('logistic_regression', 'decision_tree', 'random_forest')
+                   THEN CAST(probability > 0.5 AS INTEGER)
+                   ELSE CAST(probability >= 0.5 AS INTEGER) END AS pred
+    FROM clean
+),
+counts AS (
+    SELECT run_id, model,
+           CAST(SUM(CASE WHEN label = 1 AND pred = 1 THEN 1 ELSE 0 END) AS BIGINT) AS tp,
+           CAST(SUM(CASE WHEN label = 0 AND pred = 1 THEN 1 ELSE 0 END) AS BIGINT) AS fp,
+           CAST(SUM(CASE WHEN label = 1 AND pred = 0 THEN 1 ELSE 0 END) AS BIGINT) AS fn,
+           CAST(SUM(CASE WHEN label = 0 AND pred = 0 THEN 1 ELSE 0 END) AS BIGINT) AS tn
+    FROM flagged GROUP BY run_id, model
+),
+points AS (
+    SELECT run_id, model, probability AS score,
+           SUM(label) AS pos, SUM(1 - label) AS neg
+    FROM clean GROUP BY run_id, model, probability
+),
+curve AS (
+    SELECT *,
+           SUM(pos) OVER w AS tp_k, SUM(neg) OVER w AS fp_k,
+           SUM(pos) OVER g AS p_all, SUM(neg) OVER g AS n_all
+    FROM points
+    WINDOW w AS (PARTITION BY run_id, model ORDER BY score DESC
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           g AS (PARTITION BY run_id, model)
+),
+pr AS (
+    SELECT *, tp_k / p_all AS r, tp_k / (tp_k + fp_k) AS p FROM curve
+),
+steps AS (
+    SELECT *,
+           COALESCE(LAG(r) OVER o, 0.0) AS r_prev,
+           COALESCE(LAG(p) OVER o, p) AS p_prev
+    FROM pr WINDOW o AS (PARTITION BY run_id, model ORDER BY score DESC)
+)
+"""
+
+AUC_ROC_SQL = _CLEAN_SCORES + """
+SELECT run_id, model, CAST(SUM(pos) AS BIGINT) AS positives, CAST(SUM(neg) AS BIGINT) AS negatives,
+       CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0
+            THEN SUM(pos * (n_all - fp_k + neg / 2.0)) / (SUM(pos) * SUM(neg)) END AS auc_roc
+FROM curve GROUP BY run_id, model
+"""
+
+AUC_PR_SQL = _CLEAN_SCORES + """
+SELECT run_id, model,
+       CASE WHEN MAX(p_all) > 0 AND MAX(n_all) > 0
+            THEN SUM((r - r_prev) * (p + p_prev) / 2.0) END AS auc_pr
+FROM steps GROUP BY run_id, model
+"""
+
+AVERAGE_PRECISION_SQL = _CLEAN_SCORES + """
+SELECT run_id, model,
+       CASE WHEN MAX(p_all) > 0 AND MAX(n_all) > 0 THEN SUM((r - r_prev) * p) END AS average_precision
+FROM steps GROUP BY run_id, model
+"""
+
+CONFUSION_COUNTS_SQL = _CLEAN_SCORES + """
+SELECT run_id, model, tp, fp, fn, tn FROM counts
+"""
+
+_PER_CLASS = """
+, rates AS (
+    SELECT run_id, model, tp, fp, fn, tn,
+           CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS p1,
+           CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS r1,
+           CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0.0 END AS p0,
+           CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0.0 END AS r0,
+           CAST(tp + fn AS DOUBLE) AS n1, CAST(tn + fp AS DOUBLE) AS n0
+    FROM counts
+), f1s AS (
+    SELECT *,
+           CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0.0 END AS f1_1,
+           CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0.0 END AS f1_0
+    FROM rates
+)
+"""
+
+WEIGHTED_F1_SQL = _CLEAN_SCORES + _PER_CLASS + """
+SELECT run_id, model, (f1_1 * n1 + f1_0 * n0) / (n1 + n0) AS weighted_f1 FROM f1s
+"""
+
+WEIGHTED_PRECISION_SQL = _CLEAN_SCORES + _PER_CLASS + """
+SELECT run_id, model, (p1 * n1 + p0 * n0) / (n1 + n0) AS weighted_precision FROM f1s
+"""
+
+WEIGHTED_RECALL_SQL = _CLEAN_SCORES + _PER_CLASS + """
+SELECT run_id, model, (r1 * n1 + r0 * n0) / (n1 + n0) AS weighted_recall FROM f1s
+"""
+
+FRAUD_PRECISION_SQL = _CLEAN_SCORES + _PER_CLASS + """
+SELECT run_id, model, p1 AS fraud_precision FROM f1s
+"""
+
+FRAUD_RECALL_SQL = _CLEAN_SCORES + _PER_CLASS + """
+SELECT run_id, model, r1 AS fraud_recall FROM f1s
+"""
+
+THRESHOLD_COUNTS_SQL = _CLEAN_SCORES + """
+SELECT run_id, model, score, CAST(pos + neg AS BIGINT) AS rows_at,
+       CAST(tp_k AS BIGINT) AS tp, CAST(fp_k AS BIGINT) AS fp
+FROM curve
+"""
+
+APPLY_THRESHOLD_SQL = """
+SELECT score_id, run_id, model,
+       CAST(probability >= 0.5 AS INTEGER) AS prediction,
+       CAST(probability > 0.5 AS INTEGER) AS prediction_exclusive
+FROM txn_scores
+"""
+
+FILTER_OUTCOME_SQL = _CLEAN_SCORES + """
+SELECT score_id, run_id, model, label, probability,
+       CASE WHEN label = 1 AND pred = 1 THEN 'tp' WHEN label = 0 AND pred = 1 THEN 'fp' ELSE 'fn' END
+           AS outcome
+FROM flagged WHERE pred = 1 OR label = 1
+"""

@@ -305,3 +305,65 @@ def attach_weights(spark: SparkSession, folder: str, seed: int = 42) -> DataFram
 def row_counts(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Rows and positives at input, usable, train and test."""
     return balance.row_counts(_raw(spark, folder), stratified_split(spark, folder, seed))
+
+
+# ---- reference SQL ----------------------------------------------------------------------
+# The same results stated directly in SQL over the raw export (DuckDB dialect), used by
+# the tests.
+
+CLASS_BALANCE_SQL = """
+SELECT COUNT(*) FILTER (WHERE is_fraud IN (0, 1)) AS total,
+       COUNT(*) FILTER (WHERE is_fraud = 1) AS positives,
+       COUNT(*) FILTER (WHERE is_fraud = 0) AS negatives,
+       COUNT(*) FILTER (WHERE is_fraud IS NULL OR is_fraud NOT IN (0, 1)) AS invalid,
+       CASE WHEN COUNT(*) FILTER (WHERE is_fraud IN (0, 1)) > 0
+            THEN 100.0 * COUNT(*) FILTER (WHERE is_fraud = 1) / COUNT(*) FILTER (WHERE is_fraud IN (0, 1))
+       END AS pct_positive
+FROM card_txns
+"""
+
+CLASS_WEIGHTS_SQL = """
+WITH usable AS (SELECT is_fraud FROM card_txns WHERE is_fraud IN (0, 1)),
+labels AS (SELECT 0 AS label UNION ALL SELECT 1),
+counts AS (
+    SELECT l.label, COUNT(u.is_fraud) AS n_class, (SELECT COUNT(*) FROM usable) AS n
+    FROM labels l LEFT JOIN usable u ON u.is_fraud = l.label GROUP BY l.label
+)
+SELECT label, n_class,
+       CASE WHEN n_class > 0 THEN n / (2.0 * n_class) END AS weight,
+       n / (2.0 * GREATEST(n_class, 1)) AS weight_guarded
+FROM counts
+"""
+
+FILTER_CLASS_SQL = """
+SELECT _c0, trans_num, cc_num, amt, is_fraud FROM card_txns WHERE is_fraud = 1
+"""
+
+_USABLE_CATEGORIES = """
+WITH usable AS (SELECT gender, category, job FROM card_txns WHERE is_fraud IN (0, 1)),
+vals AS (
+    SELECT DISTINCT 'gender' AS column_name, COALESCE(gender, '__MISSING__') AS value FROM usable
+    UNION SELECT DISTINCT 'category', COALESCE(category, '__MISSING__') FROM usable
+    UNION SELECT DISTINCT 'job', COALESCE(job, '__MISSING__') FROM usable
+)
+"""
+
+DISTINCT_CATEGORIES_SQL = _USABLE_CATEGORIES + """
+SELECT column_name, value FROM vals
+"""
+
+BUILD_DICTIONARY_SQL = _USABLE_CATEGORIES + """
+SELECT column_name, value,
+       CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY value COLLATE "binary") - 1 AS INTEGER) AS idx
+FROM vals
+"""
+
+HAVERSINE_DISTANCE_SQL = """
+WITH a AS (
+    SELECT trans_num,
+           pow(sin(radians(merch_lat - lat) / 2), 2)
+           + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2) AS a
+    FROM card_txns
+)
+SELECT trans_num, 2 * 6371.0 * asin(sqrt(CASE WHEN a > 1.0 THEN 1.0 ELSE a END)) AS distance_km FROM a
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
@@ -107,8 +108,17 @@ def subsampled_forest(trees: int = 100, depth: int = 10, bins: int = 64, seed: i
 # ---- fitting and scoring ---------------------------------------------------
 
 def fit_chain(train: DataFrame, preprocessing: Sequence, classifier) -> PipelineModel:
-    """Fit preprocessing and one classifier on training rows as one model."""
-    return Pipeline(stages=[*preprocessing, classifier]).fit(train)
+    """Fit preprocessing and one classifier on training rows as one model.
+
+    Every stage's fit is a pass over the training rows, so they are cached
+    (memory, spilling to disk) for the fit and released afterwards; a lost
+    block is recomputed from the deterministic lineage.
+    """
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[*preprocessing, classifier]).fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def fit_shared(train: DataFrame, preprocessing: Sequence,

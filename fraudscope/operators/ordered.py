@@ -30,7 +30,8 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     """Add ``<prefix><v>``: the sum of ``v`` over rows of the same group up to
     and including this one, in ``order_cols`` order.
 
-    Rows must be unique in (group, order); aggregate ties first.
+    Rows equal in (group, order) must be identical copies (aggregate other
+    ties first); copies take consecutive positions in some order.
 
     The ranged rows are checkpointed so that slice numbers stay fixed between
     the two passes that use them, even when an executor is lost and its work
@@ -66,7 +67,9 @@ def rank_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str
               rank_col: str = "rank", slices: int | None = None) -> DataFrame:
     """Position (from 1) of each row within its group in ``order_cols`` order.
 
-    Rows must be unique in (group, order).
+    Rows equal in (group, order) must be identical copies; they take
+    consecutive positions, so the result is the same multiset of rows however
+    the copies are ordered.
     """
     ones = df.withColumn("_one", F.lit(1).cast("bigint"))
     out = running_totals(ones, group_cols, order_cols, ["_one"], slices=slices, prefix="_rank")

@@ -56,10 +56,15 @@ def sample_to_size(df: DataFrame, n: int = 10_000, seed: int = 42, key: str = "t
 
 def random_split(df: DataFrame, test: float = 0.2, seed: int = 42, key: str = "trans_num",
                  split_col: str = "split") -> DataFrame:
-    """Each row is 'test' with probability ``test``, otherwise 'train'."""
-    keyed = with_copy_index(df, key)
-    u = uniform(f"split:{seed}", key, COPY)
-    return keyed.withColumn(split_col, F.when(u < F.lit(test), "test").otherwise("train")).drop(COPY)
+    """Each transaction is 'test' with probability ``test``, otherwise 'train'.
+
+    The draw is a hash of the seed and the key, so the split is one projection
+    (no shuffle) and independent of partitioning. Re-sent copies of a
+    transaction share its draw and land in the same split, so no transaction
+    is both trained on and tested.
+    """
+    u = uniform(f"split:{seed}", key)
+    return df.withColumn(split_col, F.when(u < F.lit(test), "test").otherwise("train"))
 
 
 def stratified_split(df: DataFrame, label: str = "label", test: float = 0.2, seed: int = 42,
@@ -69,9 +74,8 @@ def stratified_split(df: DataFrame, label: str = "label", test: float = 0.2, see
     Rows whose label is not 0 or 1 are dropped.
     """
     usable = df.filter(F.col(label).isin(0, 1))
-    keyed = with_copy_index(usable, key)
-    u = uniform(f"strata:{seed}", F.col(label), key, COPY)
-    return keyed.withColumn(split_col, F.when(u < F.lit(test), "test").otherwise("train")).drop(COPY)
+    u = uniform(f"strata:{seed}", F.col(label), key)
+    return usable.withColumn(split_col, F.when(u < F.lit(test), "test").otherwise("train"))
 
 
 def largest_remainder_quotas(class_sizes: dict[int, int], test: float = 0.2) -> dict[int, int]:
@@ -94,7 +98,8 @@ def exact_stratified_split(df: DataFrame, label: str = "label", key: str = "tran
     """Shuffled split with exact class quotas.
 
     The test set holds exactly ceil(test * n) rows, shared among the classes
-    by largest remainder. Within a class, rows are ranked by their hash; the
+    by largest remainder. Within a class, rows are ranked by the hash of their key
+    (copies of a transaction sit next to each other); the
     ranking runs on range slices, so the large class is not one task.
     Returns the split rows and the test count per class.
     """
@@ -102,11 +107,11 @@ def exact_stratified_split(df: DataFrame, label: str = "label", key: str = "tran
     sizes_row = usable.agg(F.count_if(F.col(label) == 0).alias("n0"),
                            F.count_if(F.col(label) == 1).alias("n1")).first()
     quotas = largest_remainder_quotas({0: int(sizes_row["n0"]), 1: int(sizes_row["n1"])}, test)
-    keyed = with_copy_index(usable, key).withColumn("_u", uniform(f"exact:{seed}", key, COPY))
-    ranked = rank_rows(keyed, [label], ["_u", key, COPY], rank_col="_rank", slices=slices)
+    keyed = usable.withColumn("_u", uniform(f"exact:{seed}", key))
+    ranked = rank_rows(keyed, [label], ["_u", key], rank_col="_rank", slices=slices)
     quota = F.when(F.col(label) == 1, F.lit(quotas[1])).otherwise(F.lit(quotas[0]))
     out = ranked.withColumn(split_col, F.when(F.col("_rank") <= quota, "test").otherwise("train"))
-    return out.drop("_u", "_rank", COPY), quotas
+    return out.drop("_u", "_rank"), quotas
 
 
 def validation_holdout(split_df: DataFrame, key: str = "trans_num", fraction: float = 0.2,
@@ -120,10 +125,10 @@ def validation_holdout(split_df: DataFrame, key: str = "trans_num", fraction: fl
     rest = split_df.filter(F.col(split_col) != "train")
     t = train.count()
     v = math.floor(fraction * t)
-    keyed = with_copy_index(train, key).withColumn("_u", uniform(f"holdout:{seed}", key, COPY))
-    ranked = rank_rows(keyed, [], ["_u", key, COPY], rank_col="_rank", slices=slices)
+    keyed = train.withColumn("_u", uniform(f"holdout:{seed}", key))
+    ranked = rank_rows(keyed, [], ["_u", key], rank_col="_rank", slices=slices)
     held = ranked.withColumn(split_col, F.when(F.col("_rank") > F.lit(t - v), "validation")
-                             .otherwise("train")).drop("_u", "_rank", COPY)
+                             .otherwise("train")).drop("_u", "_rank")
     return held.unionByName(rest.select(*held.columns))
 
 

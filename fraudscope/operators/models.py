@@ -108,33 +108,43 @@ def subsampled_forest(trees: int = 100, depth: int = 10, bins: int = 64, seed: i
 # ---- fitting and scoring ---------------------------------------------------
 
 def fit_chain(train: DataFrame, preprocessing: Sequence, classifier) -> PipelineModel:
-    """Fit preprocessing and one classifier on training rows as one model.
+    """Fit preprocessing and one classifier on training rows as one model."""
+    return fit_shared(train, preprocessing, {"model": classifier})["model"]
 
-    Every stage's fit is a pass over the training rows, so they are cached
-    (memory, spilling to disk) for the fit and released afterwards; a lost
-    block is recomputed from the deterministic lineage.
+
+def _spread(df: DataFrame) -> DataFrame:
+    """``df`` in at least as many partitions as the cluster runs tasks at once.
+
+    A fit reads its cached input many times (every optimizer iteration, every
+    tree level), so an input with fewer partitions than task slots (a few
+    large files) is spread once before it is cached; a finer input is left
+    as it is.
     """
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return Pipeline(stages=[*preprocessing, classifier]).fit(cached)
-    finally:
-        cached.unpersist()
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
 def fit_shared(train: DataFrame, preprocessing: Sequence,
                classifiers: Mapping[str, object]) -> dict[str, PipelineModel]:
     """Fit the preprocessing once and every classifier on its output.
 
-    Each returned chain holds the shared fitted stages and its own model. The
-    prepared training rows are cached for the fits and released afterwards.
+    Each returned chain holds the shared fitted stages and its own model.
+    Every fit is one or more passes over its input, so the training rows are
+    cached, and so are the prepared rows the classifiers read (memory,
+    spilling to disk); both are released afterwards,
+    and a lost block is recomputed from the deterministic lineage.
     """
-    prep = Pipeline(stages=list(preprocessing)).fit(train)
-    prepared = prep.transform(train).persist()
+    cached = _spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = None
     try:
+        prep = Pipeline(stages=list(preprocessing)).fit(cached)
+        prepared = prep.transform(cached).persist(StorageLevel.MEMORY_AND_DISK)
         return {name: PipelineModel(stages=[*prep.stages, clf.fit(prepared)])
                 for name, clf in classifiers.items()}
     finally:
-        prepared.unpersist()
+        if prepared is not None:
+            prepared.unpersist()
+        cached.unpersist()
 
 
 def score(model: PipelineModel, df: DataFrame, inclusive: bool = False,

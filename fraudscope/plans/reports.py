@@ -187,3 +187,11 @@ SELECT run_id, model, feature, importance AS relative_importance,
        CASE WHEN SUM(importance) OVER g <> 0 THEN importance / SUM(importance) OVER g END AS percentage
 FROM model_importances WINDOW g AS (PARTITION BY run_id, model)
 """
+
+METRICS_TABLE_SQL = """
+SELECT model, run_id, framework, reported_at, auc_roc,
+       CASE WHEN framework = 'cluster' THEN auc_pr END AS auc_pr,
+       CASE WHEN framework <> 'cluster' THEN auc_pr END AS average_precision,
+       f1, precision, recall, fraud_precision, fraud_recall, tp, fp, fn
+FROM metric_reports
+"""

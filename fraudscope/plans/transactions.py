@@ -367,3 +367,119 @@ WITH a AS (
 )
 SELECT trans_num, 2 * 6371.0 * asin(sqrt(CASE WHEN a > 1.0 THEN 1.0 ELSE a END)) AS distance_km FROM a
 """
+
+# Strictly read transaction time and birth date, shared by the statements below.
+_STRICT_PARTS = """
+WITH parsed AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(trans_date_trans_time,
+                                       '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                     AND substr(trans_date_trans_time, 1, 4) <> '0000'
+                THEN try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') END AS ts,
+           CASE WHEN regexp_full_match(dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(dob, 1, 4) <> '0000'
+                THEN CAST(try_strptime(dob, '%Y-%m-%d') AS DATE) END AS dob_date
+    FROM card_txns
+)
+"""
+
+PARSE_TIMESTAMP_SQL = _STRICT_PARTS + """
+SELECT trans_num, ts AS trans_ts, CAST(epoch(ts) AS BIGINT) = unix_time AS matches_unix FROM parsed
+"""
+
+PARSE_DATE_SQL = _STRICT_PARTS + """
+SELECT trans_num, dob_date FROM parsed
+"""
+
+AGE_YEARS_SQL = _STRICT_PARTS + """
+SELECT trans_num,
+       CAST(trunc(datediff('day', dob_date, CAST(ts AS DATE)) / 365) AS INTEGER) AS age,
+       COALESCE(CAST(trunc(datediff('day', dob_date, CAST(ts AS DATE)) / 365) AS INTEGER), 0) AS age_or_zero
+FROM parsed
+"""
+
+CALENDAR_FEATURES_SQL = _STRICT_PARTS + """
+SELECT trans_num, hour(ts) AS hour, dayofweek(ts) AS weekday, month(ts) AS month,
+       sin(2 * pi() * hour(ts) / 24) AS hour_sin, cos(2 * pi() * hour(ts) / 24) AS hour_cos,
+       sin(2 * pi() * dayofweek(ts) / 7) AS dow_sin, cos(2 * pi() * dayofweek(ts) / 7) AS dow_cos,
+       sin(2 * pi() * (month(ts) - 1) / 12) AS month_sin, cos(2 * pi() * (month(ts) - 1) / 12) AS month_cos
+FROM parsed
+"""
+
+WEEKDAY_FROM_MONDAY_SQL = _STRICT_PARTS + """
+SELECT trans_num, isodow(ts) - 1 AS weekday,
+       sin(2 * pi() * (isodow(ts) - 1) / 7) AS dow_sin, cos(2 * pi() * (isodow(ts) - 1) / 7) AS dow_cos
+FROM parsed
+"""
+
+VALIDATE_TRANSACTIONS_SQL = _STRICT_PARTS + """
+SELECT _c0, trans_num, reason FROM (
+    SELECT _c0, trans_num,
+           CASE WHEN is_fraud IS NULL OR is_fraud NOT IN (0, 1) THEN 'bad_label'
+                WHEN ts IS NULL THEN 'bad_time'
+                WHEN dob_date IS NULL THEN 'bad_dob'
+                WHEN amt IS NULL OR isnan(amt) OR city_pop IS NULL OR lat IS NULL OR isnan(lat)
+                     OR long IS NULL OR isnan(long) OR merch_lat IS NULL OR isnan(merch_lat)
+                     OR merch_long IS NULL OR isnan(merch_long) THEN 'missing_number'
+                WHEN gender IS NULL OR category IS NULL OR job IS NULL THEN 'missing_category'
+           END AS reason
+    FROM parsed
+) WHERE reason IS NOT NULL
+"""
+
+FILL_CATEGORY_SQL = """
+SELECT trans_num, COALESCE(gender, '__MISSING__') AS gender, COALESCE(category, '__MISSING__') AS category,
+       COALESCE(job, '__MISSING__') AS job
+FROM card_txns
+"""
+
+DROP_SENSITIVE_SQL = """
+SELECT category, amt, gender, city_pop, job, is_fraud FROM card_txns
+"""
+
+PREPARE_LABEL_SQL = """
+SELECT trans_num, is_fraud AS label, CAST(is_fraud AS DOUBLE) AS label_double,
+       COALESCE(is_fraud IN (0, 1), false) AS valid
+FROM card_txns
+"""
+
+UNION_STRATA_SQL = """
+SELECT _c0, trans_num, is_fraud, amt FROM card_txns WHERE is_fraud IN (0, 1)
+"""
+
+APPLY_DICTIONARY_SQL = """
+SELECT t.trans_num, COALESCE(g.idx, -1) AS gender_idx, COALESCE(c.idx, -1) AS category_idx,
+       COALESCE(j.idx, -1) AS job_idx
+FROM card_txns t
+LEFT JOIN category_dictionary g ON g.column_name = 'gender' AND g.value = COALESCE(t.gender, '__MISSING__')
+LEFT JOIN category_dictionary c ON c.column_name = 'category' AND c.value = COALESCE(t.category, '__MISSING__')
+LEFT JOIN category_dictionary j ON j.column_name = 'job' AND j.value = COALESCE(t.job, '__MISSING__')
+"""
+
+INDEX_BY_FREQUENCY_SQL = """
+WITH usable AS (SELECT trans_num, gender, category, job FROM card_txns WHERE is_fraud IN (0, 1)),
+freq AS (
+    SELECT 'gender' AS column_name, gender AS value, COUNT(*) AS n FROM usable WHERE gender IS NOT NULL GROUP BY 2
+    UNION ALL SELECT 'category', category, COUNT(*) FROM usable WHERE category IS NOT NULL GROUP BY 2
+    UNION ALL SELECT 'job', job, COUNT(*) FROM usable WHERE job IS NOT NULL GROUP BY 2
+),
+ranked AS (
+    SELECT column_name, value,
+           CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY n DESC, value COLLATE "binary") - 1 AS INTEGER)
+               AS idx,
+           CAST(COUNT(*) OVER (PARTITION BY column_name) AS INTEGER) AS size
+    FROM freq
+),
+sizes AS (
+    SELECT c.column_name, COALESCE(MAX(r.size), 0) AS size
+    FROM (VALUES ('gender'), ('category'), ('job')) c(column_name)
+    LEFT JOIN ranked r ON r.column_name = c.column_name GROUP BY c.column_name
+)
+SELECT u.trans_num,
+       COALESCE(g.idx, (SELECT size FROM sizes WHERE column_name = 'gender')) AS gender_idx,
+       COALESCE(c.idx, (SELECT size FROM sizes WHERE column_name = 'category')) AS category_idx,
+       COALESCE(j.idx, (SELECT size FROM sizes WHERE column_name = 'job')) AS job_idx
+FROM usable u
+LEFT JOIN ranked g ON g.column_name = 'gender' AND g.value = u.gender
+LEFT JOIN ranked c ON c.column_name = 'category' AND c.value = u.category
+LEFT JOIN ranked j ON j.column_name = 'job' AND j.value = u.job
+"""

@@ -195,3 +195,18 @@ SELECT model, run_id, framework, reported_at, auc_roc,
        f1, precision, recall, fraud_precision, fraud_recall, tp, fp, fn
 FROM metric_reports
 """
+
+WRITE_SUMMARY_SQL = """
+SELECT run_id, model, auc_roc, auc_pr, f1, precision, recall, fraud_precision, fraud_recall
+FROM (""" + LATEST_METRIC_REPORTS_SQL + """) WHERE framework = 'cluster'
+"""
+
+WRITE_MODEL_METRICS_SQL = """
+SELECT run_id, model, auc_roc, auc_pr, fraud_precision, fraud_recall, tp, fp, fn
+FROM (""" + LATEST_METRIC_REPORTS_SQL + """) WHERE framework IN ('local_glm', 'local_net')
+"""
+
+WRITE_IMPORTANCES_SQL = """
+SELECT run_id, model, feature, importance, rank
+FROM (""" + RANK_FEATURES_SQL + """) WHERE model IN ('random_forest', 'subsampled_forest')
+"""

@@ -250,3 +250,37 @@ SELECT score_id, run_id, model, label, probability,
            AS outcome
 FROM flagged WHERE pred = 1 OR label = 1
 """
+
+THRESHOLD_SWEEP_SQL = _CLEAN_SCORES + """
+, grid AS (SELECT k / 100.0 AS threshold FROM range(0, 101) t(k)),
+totals AS (SELECT run_id, model, SUM(label) AS p_all, SUM(1 - label) AS n_all FROM clean GROUP BY run_id, model),
+swept AS (
+    SELECT t.run_id, t.model, g.threshold, t.p_all, t.n_all,
+           CAST(COALESCE(SUM(c.label), 0) AS BIGINT) AS tp,
+           CAST(COALESCE(SUM(1 - c.label), 0) AS BIGINT) AS fp
+    FROM totals t CROSS JOIN grid g
+    LEFT JOIN clean c ON c.run_id = t.run_id AND c.model = t.model AND c.probability >= g.threshold
+    GROUP BY t.run_id, t.model, g.threshold, t.p_all, t.n_all
+)
+SELECT run_id, model, threshold, tp, fp, CAST(p_all - tp AS BIGINT) AS fn, CAST(n_all - fp AS BIGINT) AS tn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS fraud_precision,
+       CASE WHEN p_all > 0 THEN tp / p_all ELSE 0.0 END AS fraud_recall
+FROM swept
+"""
+
+EVALUATE_SCORES_SQL = _CLEAN_SCORES + _PER_CLASS + """
+, areas AS (
+    SELECT run_id, model,
+           CASE WHEN MAX(p_all) > 0 AND MAX(n_all) > 0
+                THEN SUM(pos * (n_all - fp_k + neg / 2.0)) / (MAX(p_all) * MAX(n_all)) END AS auc_roc,
+           CASE WHEN MAX(p_all) > 0 AND MAX(n_all) > 0 THEN SUM((r - r_prev) * (p + p_prev) / 2.0) END AS auc_pr,
+           CASE WHEN MAX(p_all) > 0 AND MAX(n_all) > 0 THEN SUM((r - r_prev) * p) END AS average_precision
+    FROM steps GROUP BY run_id, model
+)
+SELECT f.run_id, f.model, a.auc_roc, a.auc_pr, a.average_precision,
+       (f1_1 * n1 + f1_0 * n0) / (n1 + n0) AS f1,
+       (p1 * n1 + p0 * n0) / (n1 + n0) AS precision,
+       (r1 * n1 + r0 * n0) / (n1 + n0) AS recall,
+       p1 AS fraud_precision, r1 AS fraud_recall, tp, fp, fn, tn
+FROM f1s f JOIN areas a ON a.run_id = f.run_id AND a.model = f.model
+"""

@@ -294,8 +294,12 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_weights(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """The stratified split with training-count class weights on training rows."""
-    split = stratified_split(spark, folder, seed).persist()
+    """The stratified split with training-count class weights on training rows.
+
+    The split is a projection of the scan, so the weight count and the output
+    each read the table once; nothing is cached.
+    """
+    split = stratified_split(spark, folder, seed)
     train = split.filter(F.col("split") == "train")
     weights = balance.balanced_weights(train, guard=True)
     out = balance.attach_weights(split, weights)

@@ -186,13 +186,15 @@ def scale_sample(spark: SparkSession, folder: str) -> DataFrame:
     """
     assembled = assemble_features(spark, folder)
     has_nan = F.exists("features", lambda x: F.isnan(x))
-    left_out = assembled.filter(has_nan).count()
-    if left_out:
-        log.warning("scale_sample left out %d rows with missing features", left_out)
-    complete = assembled.filter(~has_nan)
     width = len(FEATURES)
-    stats = complete.agg(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(width)],
-                         *[F.stddev_samp(F.col("features")[i]).alias(f"s{i}") for i in range(width)]).first()
+    # One pass fits the scaler and counts the rows it leaves out.
+    kept = [F.when(~has_nan, F.col("features")[i]) for i in range(width)]
+    stats = assembled.agg(F.count_if(has_nan).alias("left_out"),
+                          *[F.avg(kept[i]).alias(f"m{i}") for i in range(width)],
+                          *[F.stddev_samp(kept[i]).alias(f"s{i}") for i in range(width)]).first()
+    if stats["left_out"]:
+        log.warning("scale_sample left out %d rows with missing features", stats["left_out"])
+    complete = assembled.filter(~has_nan)
     means = [stats[f"m{i}"] or 0.0 for i in range(width)]
     sds = [stats[f"s{i}"] for i in range(width)]
     mu = F.array(*[F.lit(float(m)) for m in means])

@@ -96,3 +96,19 @@ def test_early_stopping_runs_to_last_epoch(spark):
     df = spark.createDataFrame(rows, "run_id long, model string, epoch int, val_auc_pr double")
     r = reports.early_stopping(df, 3).first()
     assert (r["stop_epoch"], r["best_epoch"], r["best_val_auc_pr"]) == (5, 3, 0.2)
+
+
+def test_scale_sample_matches_numpy(spark, small_dir):
+    import numpy as np
+    from fraudscope.plans import transactions
+    raw = transactions.assemble_features(spark, small_dir).toPandas()
+    x = np.array(raw["features"].tolist(), dtype=float)
+    complete = ~np.isnan(x).any(axis=1)
+    xc = x[complete]
+    sd = xc.std(axis=0, ddof=1)
+    want = np.where(sd == 0, 0.0, (xc - xc.mean(axis=0)) / np.where(sd == 0, 1.0, sd))
+    got = transactions.scale_sample(spark, small_dir).toPandas()
+    assert len(got) == complete.sum()
+    g = np.array(got["features"].tolist())
+    # Rows come back in any order: compare each feature's scaled values as a sorted column.
+    assert np.allclose(np.sort(g, axis=0), np.sort(want, axis=0), atol=1e-9)

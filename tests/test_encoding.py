@@ -112,3 +112,47 @@ def test_scale_sample_matches_numpy(spark, small_dir):
     g = np.array(got["features"].tolist())
     # Rows come back in any order: compare each feature's scaled values as a sorted column.
     assert np.allclose(np.sort(g, axis=0), np.sort(want, axis=0), atol=1e-9)
+
+
+def _stop_rule(values, patience=3):
+    """The stopping rule written as a plain loop over (epoch, value) pairs in epoch order."""
+    def ok(v):
+        return v is not None and v == v
+    best, best_epoch, wait, stop = values[0][1] if ok(values[0][1]) else None, values[0][0], 0, None
+    for e, v in values[1:]:
+        if ok(v) and (best is None or v > best):
+            best, best_epoch, wait = v, e, 0
+        else:
+            wait += 1
+            if wait >= patience:
+                stop = e
+                break
+    return (stop if stop is not None else values[-1][0]), best_epoch, best
+
+
+def test_early_stopping_matches_loop_on_logged_histories(spark, table_dirs):
+    from fraudscope.plans import reports as report_jobs
+    for folder in table_dirs:
+        hist = spark.read.parquet(f"{folder}/epoch_history.parquet").dropDuplicates(
+            ["run_id", "model", "epoch"]).toPandas()
+        got = {(r["run_id"], r["model"]): r for r in report_jobs.early_stopping(spark, folder).collect()}
+        for (run, model), g in hist.groupby(["run_id", "model"]):
+            g = g.sort_values("epoch")
+            vals = [(int(e), None if v is None else float(v)) for e, v in zip(g["epoch"], g["val_auc_pr"])]
+            stop, best_epoch, best = _stop_rule(vals)
+            r = got[(run, model)]
+            assert (r["stop_epoch"], r["best_epoch"]) == (stop, best_epoch)
+            assert (r["best_val_auc_pr"] is None and best is None) or r["best_val_auc_pr"] == best
+
+
+def test_validation_holdout_laws(spark, small_dir):
+    from fraudscope.plans import transactions
+    exact = transactions.exact_stratified_split(spark, small_dir)
+    held = transactions.validation_holdout(spark, small_dir)
+    counts = {r["split"]: r["count"] for r in held.groupBy("split").count().collect()}
+    train_before = exact.filter(F.col("split") == "train").count()
+    assert counts["validation"] == int(0.2 * train_before)
+    assert counts["train"] + counts["validation"] == train_before
+    test_before = exact.filter(F.col("split") == "test").select("_c0", "trans_num")
+    test_after = held.filter(F.col("split") == "test").select("_c0", "trans_num")
+    assert test_before.exceptAll(test_after).count() == 0 and test_after.exceptAll(test_before).count() == 0

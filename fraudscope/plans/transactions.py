@@ -489,3 +489,150 @@ LEFT JOIN ranked g ON g.column_name = 'gender' AND g.value = u.gender
 LEFT JOIN ranked c ON c.column_name = 'category' AND c.value = u.category
 LEFT JOIN ranked j ON j.column_name = 'job' AND j.value = u.job
 """
+
+# Haversine distance of one row from its coordinates; null when any is null, NaN when any is NaN.
+_DISTANCE = """
+2 * 6371.0 * asin(sqrt(LEAST(1.0,
+    pow(sin(radians(merch_lat - lat) / 2), 2)
+    + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2))))
+"""
+# LEAST skips nulls in DuckDB, so null coordinates are restored explicitly.
+_DISTANCE_OR_NULL = ("CASE WHEN lat IS NULL OR long IS NULL OR merch_lat IS NULL OR merch_long IS NULL "
+                     "THEN NULL ELSE " + _DISTANCE + " END")
+
+_FEATURE_ROWS = _STRICT_PARTS + """
+, feats AS (
+    SELECT trans_num, amt, city_pop,
+           CAST(trunc(datediff('day', dob_date, CAST(ts AS DATE)) / 365) AS INTEGER) AS age,
+           """ + _DISTANCE_OR_NULL + """ AS distance_km,
+           sin(2 * pi() * hour(ts) / 24) AS hour_sin, cos(2 * pi() * hour(ts) / 24) AS hour_cos,
+           sin(2 * pi() * dayofweek(ts) / 7) AS dow_sin, cos(2 * pi() * dayofweek(ts) / 7) AS dow_cos,
+           sin(2 * pi() * (month(ts) - 1) / 12) AS month_sin, cos(2 * pi() * (month(ts) - 1) / 12) AS month_cos,
+           gender, category, job, is_fraud AS label
+    FROM parsed
+)
+"""
+
+ENGINEER_FEATURES_SQL = _FEATURE_ROWS + """
+SELECT * FROM feats
+"""
+
+LOAD_TRANSACTIONS_SQL = _STRICT_PARTS + """
+SELECT _c0, trans_num, trans_date_trans_time, dob, ts AS trans_ts, dob_date, cc_num, merchant, category, amt,
+       gender, lat, long, city_pop, job, merch_lat, merch_long, is_fraud
+FROM parsed
+"""
+
+# Frequency ranks of the usable rows' categories (most frequent 0, ties in code-point order).
+_FREQUENCY_RANKS = """
+, usable_feats AS (SELECT * FROM feats WHERE label IN (0, 1)),
+freq AS (
+    SELECT 'gender' AS column_name, gender AS value, COUNT(*) AS n FROM usable_feats
+    WHERE gender IS NOT NULL GROUP BY 2
+    UNION ALL SELECT 'category', category, COUNT(*) FROM usable_feats WHERE category IS NOT NULL GROUP BY 2
+    UNION ALL SELECT 'job', job, COUNT(*) FROM usable_feats WHERE job IS NOT NULL GROUP BY 2
+),
+ranked AS (
+    SELECT column_name, value,
+           ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY n DESC, value COLLATE "binary") - 1 AS idx,
+           COUNT(*) OVER (PARTITION BY column_name) AS size
+    FROM freq
+),
+assembled AS (
+    SELECT u.trans_num, u.label, [
+        COALESCE(CAST(u.amt AS DOUBLE), 'NaN'::DOUBLE), COALESCE(CAST(u.city_pop AS DOUBLE), 'NaN'::DOUBLE),
+        COALESCE(CAST(u.age AS DOUBLE), 'NaN'::DOUBLE), COALESCE(u.distance_km, 'NaN'::DOUBLE),
+        COALESCE(u.hour_sin, 'NaN'::DOUBLE), COALESCE(u.hour_cos, 'NaN'::DOUBLE),
+        COALESCE(u.dow_sin, 'NaN'::DOUBLE), COALESCE(u.dow_cos, 'NaN'::DOUBLE),
+        COALESCE(u.month_sin, 'NaN'::DOUBLE), COALESCE(u.month_cos, 'NaN'::DOUBLE),
+        CAST(COALESCE(g.idx, (SELECT MAX(size) FROM ranked WHERE column_name = 'gender'), 0) AS DOUBLE),
+        CAST(COALESCE(c.idx, (SELECT MAX(size) FROM ranked WHERE column_name = 'category'), 0) AS DOUBLE),
+        CAST(COALESCE(j.idx, (SELECT MAX(size) FROM ranked WHERE column_name = 'job'), 0) AS DOUBLE)
+    ] AS features
+    FROM usable_feats u
+    LEFT JOIN ranked g ON g.column_name = 'gender' AND g.value = u.gender
+    LEFT JOIN ranked c ON c.column_name = 'category' AND c.value = u.category
+    LEFT JOIN ranked j ON j.column_name = 'job' AND j.value = u.job
+),
+cells AS (
+    SELECT generate_subscripts(features, 1) - 1 AS position, unnest(features) AS x FROM assembled
+),
+moments AS (
+    SELECT position,
+           COUNT(*) FILTER (WHERE NOT isnan(x)) AS n,
+           COUNT(*) FILTER (WHERE isnan(x)) AS missing,
+           AVG(x) FILTER (WHERE NOT isnan(x)) AS mean,
+           STDDEV_SAMP(x) FILTER (WHERE NOT isnan(x)) AS stddev_sample,
+           STDDEV_POP(x) FILTER (WHERE NOT isnan(x)) AS stddev_pop,
+           MIN(x) FILTER (WHERE NOT isnan(x)) AS min_value,
+           MAX(x) FILTER (WHERE NOT isnan(x)) AS max_value
+    FROM cells GROUP BY position
+)
+"""
+
+ASSEMBLE_FEATURES_SQL = _FEATURE_ROWS + _FREQUENCY_RANKS + """
+SELECT trans_num, features, label FROM assembled
+"""
+
+FEATURE_MOMENTS_SQL = _FEATURE_ROWS + _FREQUENCY_RANKS + """
+, names AS (
+    SELECT * FROM (VALUES (0, 'amt'), (1, 'city_pop'), (2, 'age'), (3, 'distance_km'), (4, 'hour_sin'),
+                          (5, 'hour_cos'), (6, 'dow_sin'), (7, 'dow_cos'), (8, 'month_sin'), (9, 'month_cos'),
+                          (10, 'gender_idx'), (11, 'category_idx'), (12, 'job_idx')) t(position, feature)
+)
+SELECT CAST(m.position AS INTEGER) AS position, n.feature, m.n, m.missing, m.mean, m.stddev_sample,
+       m.stddev_pop, m.min_value, m.max_value
+FROM moments m JOIN names n ON n.position = m.position
+"""
+
+IMPUTE_MISSING_FEATURES_SQL = _FEATURE_ROWS + _FREQUENCY_RANKS + """
+, fitted AS (SELECT list(mean ORDER BY position) AS means FROM moments)
+SELECT trans_num,
+       list_transform(features, lambda x, i: CASE WHEN isnan(x) THEN COALESCE(fitted.means[i], x) ELSE x END)
+           AS features,
+       label
+FROM assembled, fitted
+"""
+
+SCALE_POPULATION_SQL = _STRICT_PARTS + """
+, usable AS (SELECT * FROM parsed WHERE is_fraud IN (0, 1)),
+dict AS (
+    SELECT column_name, value, ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY value COLLATE "binary") - 1 AS idx
+    FROM (SELECT DISTINCT 'gender' AS column_name, COALESCE(gender, '__MISSING__') AS value FROM usable
+          UNION SELECT DISTINCT 'category', COALESCE(category, '__MISSING__') FROM usable
+          UNION SELECT DISTINCT 'job', COALESCE(job, '__MISSING__') FROM usable)
+),
+raw AS (
+    SELECT u.trans_num, u.is_fraud AS label, [
+        COALESCE(CAST(u.amt AS DOUBLE), 'NaN'::DOUBLE), COALESCE(CAST(u.city_pop AS DOUBLE), 'NaN'::DOUBLE),
+        CAST(COALESCE(CAST(trunc(datediff('day', u.dob_date, CAST(u.ts AS DATE)) / 365) AS INTEGER), 0) AS DOUBLE),
+        COALESCE(CASE WHEN u.lat IS NULL OR u.long IS NULL OR u.merch_lat IS NULL OR u.merch_long IS NULL THEN NULL
+                      ELSE 2 * 6371.0 * asin(sqrt(LEAST(1.0, pow(sin(radians(u.merch_lat - u.lat) / 2), 2)
+                           + cos(radians(u.lat)) * cos(radians(u.merch_lat))
+                             * pow(sin(radians(u.merch_long - u.long) / 2), 2)))) END, 'NaN'::DOUBLE),
+        COALESCE(sin(2 * pi() * hour(u.ts) / 24), 'NaN'::DOUBLE), COALESCE(cos(2 * pi() * hour(u.ts) / 24), 'NaN'::DOUBLE),
+        COALESCE(sin(2 * pi() * (isodow(u.ts) - 1) / 7), 'NaN'::DOUBLE),
+        COALESCE(cos(2 * pi() * (isodow(u.ts) - 1) / 7), 'NaN'::DOUBLE),
+        COALESCE(sin(2 * pi() * (month(u.ts) - 1) / 12), 'NaN'::DOUBLE),
+        COALESCE(cos(2 * pi() * (month(u.ts) - 1) / 12), 'NaN'::DOUBLE),
+        CAST(COALESCE(g.idx, -1) AS DOUBLE), CAST(COALESCE(c.idx, -1) AS DOUBLE), CAST(COALESCE(j.idx, -1) AS DOUBLE)
+    ] AS features
+    FROM usable u
+    LEFT JOIN dict g ON g.column_name = 'gender' AND g.value = COALESCE(u.gender, '__MISSING__')
+    LEFT JOIN dict c ON c.column_name = 'category' AND c.value = COALESCE(u.category, '__MISSING__')
+    LEFT JOIN dict j ON j.column_name = 'job' AND j.value = COALESCE(u.job, '__MISSING__')
+),
+cells AS (SELECT generate_subscripts(features, 1) AS i, unnest(features) AS x FROM raw),
+fit AS (
+    SELECT list(mean ORDER BY i) AS means, list(dev ORDER BY i) AS devs FROM (
+        SELECT i, AVG(x) FILTER (WHERE NOT isnan(x)) AS mean,
+               CASE WHEN COALESCE(STDDEV_POP(x) FILTER (WHERE NOT isnan(x)), 0) = 0 THEN 1.0
+                    ELSE STDDEV_POP(x) FILTER (WHERE NOT isnan(x)) END AS dev
+        FROM cells GROUP BY i)
+)
+SELECT trans_num,
+       list_transform(features, lambda x, i: CASE WHEN isnan(x) THEN x ELSE (x - fit.means[i]) / fit.devs[i] END)
+           AS features,
+       label
+FROM raw, fit
+"""

@@ -25,6 +25,8 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "__len__") and not isinstance(v, (str, bytes)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -43,9 +45,21 @@ def _norm(v):
 def rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     out = []
     for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and pd.isna(v)) else v)
-                         for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+        out.append(tuple(_norm(v) if hasattr(v, "__len__") and not isinstance(v, str)
+                         else _norm(None if pd.isna(v) else v) for v in rec))
+    # Order by the exact (non-float) fields first, then by the whole row.
+    return sorted(out, key=lambda r: (tuple("" if isinstance(x, (float, tuple)) else repr(x) for x in r),
+                                      repr(r)))
+
+
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return abs(a - b) <= tol * max(1.0, abs(b))
+    return a == b
 
 
 def assert_same(spark_df, duck_df: pd.DataFrame, tol: float = 1e-6) -> None:
@@ -55,7 +69,4 @@ def assert_same(spark_df, duck_df: pd.DataFrame, tol: float = 1e-6) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert abs(a - b) <= tol * max(1.0, abs(b)), (g, w)
-            else:
-                assert a == b, (g, w)
+            assert _close(a, b, tol), (g, w)

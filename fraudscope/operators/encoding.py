@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols
@@ -28,6 +28,12 @@ from ..spec import CATEGORICAL, FEATURES, MISSING_TOKEN
 # projection (no join); larger ones are joined.
 MAP_LOOKUP_LIMIT = 10_000
 
+# A fitted vocabulary is model state held by the driver; fits stop with an
+# error beyond this many (column, value) entries instead of pulling an
+# unbounded table. Past it, keep the dictionary as a table
+# (``build_dictionary`` + ``apply_dictionary``).
+VOCABULARY_LIMIT = 1_000_000
+
 
 # ---- vocabularies ----------------------------------------------------------
 
@@ -118,16 +124,18 @@ class DictionaryEncoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsRea
 
     unseen = Param(Params._dummy(), "unseen", "index for values not in the vocabulary",
                    typeConverter=TypeConverters.toInt)
+    maxEntries = Param(Params._dummy(), "maxEntries", "largest vocabulary (all columns) a fit accepts",
+                       typeConverter=TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, inputCols=None, outputCols=None, unseen=-1):
+    def __init__(self, inputCols=None, outputCols=None, unseen=-1, maxEntries=VOCABULARY_LIMIT):
         super().__init__()
-        self._setDefault(unseen=-1)
+        self._setDefault(unseen=-1, maxEntries=VOCABULARY_LIMIT)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> DictionaryEncoderModel:
         cols = self.getInputCols()
-        rows = build_dictionary(df, cols).collect()
+        rows = _bounded_collect(build_dictionary(df, cols), self.getOrDefault(self.maxEntries))
         vocab: dict[str, dict[str, int]] = {c: {} for c in cols}
         for r in rows:
             vocab[r["column_name"]][r["value"]] = int(r["idx"])
@@ -137,10 +145,64 @@ class DictionaryEncoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsRea
         return model
 
 
-def frequency_indexer(cols: Sequence[str] = CATEGORICAL) -> StringIndexer:
+def _bounded_collect(vocabulary: DataFrame, limit: int) -> list:
+    """Collect a vocabulary table only when it has at most ``limit`` rows.
+
+    At most ``limit + 1`` rows ever reach the driver, so the size check costs
+    no extra pass over the data.
+    """
+    rows = vocabulary.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"vocabulary has more than {limit} entries; keep it as a table "
+                         "with build_dictionary and apply_dictionary instead of fitting it into a model")
+    return rows
+
+
+def category_counts(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
+    """(column_name, value, n): how often each non-null value occurs.
+
+    One scan unpivots all columns; the counts are combined map side, so the
+    shuffle carries one row per distinct value and task, not per input row.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                for c in cols]))
+    return (df.select(pairs.alias("p")).select("p.*").filter(F.col("value").isNotNull())
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
+class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Most frequent value 0, ties in code-point order; null and unseen values
+    get the index one past the vocabulary.
+
+    The counts are a distributed aggregate over all columns at once and only
+    the (bounded) vocabulary reaches the driver; the fitted model is MLlib's
+    ``StringIndexerModel``, so it saves and applies like any MLlib stage.
+    """
+
+    maxEntries = Param(Params._dummy(), "maxEntries", "largest vocabulary (all columns) a fit accepts",
+                       typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, inputCols=None, outputCols=None, maxEntries=VOCABULARY_LIMIT):
+        super().__init__()
+        self._setDefault(maxEntries=VOCABULARY_LIMIT)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, df: DataFrame) -> StringIndexerModel:
+        cols = self.getInputCols()
+        rows = _bounded_collect(category_counts(df, cols), self.getOrDefault(self.maxEntries))
+        labels: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
+        for r in rows:
+            labels[r["column_name"]].append((-int(r["n"]), r["value"]))
+        # Ties go to the smaller UTF-8 byte string, as Spark orders strings.
+        ordered = [[v for _, v in sorted(labels[c], key=lambda t: (t[0], t[1].encode("utf-8")))] for c in cols]
+        return StringIndexerModel.from_arrays_of_labels(ordered, inputCols=list(cols),
+                                                         outputCols=self.getOutputCols(), handleInvalid="keep")
+
+
+def frequency_indexer(cols: Sequence[str] = CATEGORICAL) -> FrequencyIndexer:
     """Most frequent value 0, ties in code-point order, null and unseen last."""
-    return StringIndexer(inputCols=list(cols), outputCols=[f"{c}_idx" for c in cols],
-                         handleInvalid="keep", stringOrderType="frequencyDesc")
+    return FrequencyIndexer(inputCols=list(cols), outputCols=[f"{c}_idx" for c in cols])
 
 
 def index_by_frequency(df: DataFrame, cols: Sequence[str] = CATEGORICAL,

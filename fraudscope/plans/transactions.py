@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,9 +166,7 @@ def _indexed_features(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows of usable transactions with frequency indexes fitted on them."""
     feats = features.engineer_features(_raw(spark, folder))
     usable = feats.filter(F.col("label").isin(0, 1))
-    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            handleInvalid="keep", stringOrderType="frequencyDesc")
-    return indexer.fit(usable).transform(usable)
+    return encoding.frequency_indexer(CATEGORICAL).fit(usable).transform(usable)
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:

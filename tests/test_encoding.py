@@ -156,3 +156,29 @@ def test_validation_holdout_laws(spark, small_dir):
     test_before = exact.filter(F.col("split") == "test").select("_c0", "trans_num")
     test_after = held.filter(F.col("split") == "test").select("_c0", "trans_num")
     assert test_before.exceptAll(test_after).count() == 0 and test_after.exceptAll(test_before).count() == 0
+
+
+def test_frequency_indexer_matches_mllib(spark):
+    from pyspark.ml.feature import StringIndexer
+    # Made-up values: ties in count, accented and upper/lower case strings, nulls.
+    values = ["b", "b", "a", "a", "Z", "é", "é", "e", None, "c", "c", "ß", None, "A"]
+    df = cats(spark, values)
+    cols = ["gender", "category", "job"]
+    ours = encoding.frequency_indexer(cols).fit(df).transform(df)
+    theirs = StringIndexer(inputCols=cols, outputCols=[f"{c}_ref" for c in cols],
+                           handleInvalid="keep", stringOrderType="frequencyDesc").fit(df).transform(df)
+    got = ours.join(theirs.select("trans_num", *[f"{c}_ref" for c in cols]), "trans_num").collect()
+    assert len(got) == len(values)
+    for r in got:
+        for c in cols:
+            assert r[f"{c}_idx"] == r[f"{c}_ref"]
+
+
+def test_vocabulary_limit_stops_fit(spark):
+    df = cats(spark, ["a", "b", "c", "d"])
+    with pytest.raises(ValueError, match="more than 3 entries"):
+        encoding.FrequencyIndexer(inputCols=["gender"], outputCols=["g"], maxEntries=3).fit(df)
+    with pytest.raises(ValueError, match="more than 3 entries"):
+        encoding.DictionaryEncoder(inputCols=["gender"], outputCols=["g"], maxEntries=3).fit(df)
+    model = encoding.FrequencyIndexer(inputCols=["gender"], outputCols=["g"], maxEntries=4).fit(df)
+    assert sorted(r["g"] for r in model.transform(df).collect()) == [0.0, 1.0, 2.0, 3.0]

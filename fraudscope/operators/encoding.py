@@ -12,7 +12,7 @@ import json
 from collections.abc import Sequence
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.feature import StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -175,8 +175,8 @@ class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
     get the index one past the vocabulary.
 
     The counts are a distributed aggregate over all columns at once and only
-    the (bounded) vocabulary reaches the driver; the fitted model is MLlib's
-    ``StringIndexerModel``, so it saves and applies like any MLlib stage.
+    the (bounded) vocabulary reaches the driver; the fitted model holds one MLlib
+    ``StringIndexerModel`` per column, so it saves and applies like any MLlib stage.
     """
 
     maxEntries = Param(Params._dummy(), "maxEntries", "largest vocabulary (all columns) a fit accepts",
@@ -188,7 +188,7 @@ class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
         self._setDefault(maxEntries=VOCABULARY_LIMIT)
         self._set(**self._input_kwargs)
 
-    def _fit(self, df: DataFrame) -> StringIndexerModel:
+    def _fit(self, df: DataFrame) -> PipelineModel:
         cols = self.getInputCols()
         rows = _bounded_collect(category_counts(df, cols), self.getOrDefault(self.maxEntries))
         labels: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
@@ -196,8 +196,10 @@ class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
             labels[r["column_name"]].append((-int(r["n"]), r["value"]))
         # Ties go to the smaller UTF-8 byte string, as Spark orders strings.
         ordered = [[v for _, v in sorted(labels[c], key=lambda t: (t[0], t[1].encode("utf-8")))] for c in cols]
-        return StringIndexerModel.from_arrays_of_labels(ordered, inputCols=list(cols),
-                                                         outputCols=self.getOutputCols(), handleInvalid="keep")
+        # One indexer per column: a shared one would pad every vocabulary to the widest column's size.
+        return PipelineModel([
+            StringIndexerModel.from_labels(values, inputCol=c, outputCol=out, handleInvalid="keep")
+            for c, out, values in zip(cols, self.getOutputCols(), ordered, strict=True)])
 
 
 def frequency_indexer(cols: Sequence[str] = CATEGORICAL) -> FrequencyIndexer:

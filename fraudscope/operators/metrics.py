@@ -104,7 +104,7 @@ def score_report(clean: DataFrame, group_cols: Sequence[str], rule: str = "per_m
     both = (P > 0) & (N > 0)
     out = agg.select(
         *group_cols, "positives", "negatives",
-        F.when(both, F.col("_roc") / (P * N)).alias("auc_roc"),
+        F.when(both, F.col("_roc") / (P.cast("double") * N)).alias("auc_roc"),
         F.when(both, F.col("_pr") / P).alias("auc_pr"),
         F.when(both, F.col("_ap") / P).alias("average_precision"),
         F.col("tp"), F.col("fp"), (P - F.col("tp")).alias("fn"), (N - F.col("fp")).alias("tn"),

@@ -68,11 +68,16 @@ def ridge_glm(alpha: float = 0.0, lam: float = 0.01, max_iter: int = 100,
     return lr
 
 
-def decision_tree(depth: int = 10, bins: int = 64, seed: int = 42,
+#: Rows that each leaf of a single tree needs. A tree on its own overfits with
+#: smaller leaves; a forest averages that out.
+SINGLE_TREE_LEAF = 100
+
+
+def decision_tree(depth: int = 10, bins: int = 64, seed: int = 42, min_leaf: int = SINGLE_TREE_LEAF,
                   weight_col: str | None = WEIGHT) -> DecisionTreeClassifier:
     """One Gini tree on weighted counts."""
     dt = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=depth,
-                                maxBins=bins, seed=seed, impurity="gini")
+                                maxBins=bins, seed=seed, impurity="gini", minInstancesPerNode=min_leaf)
     if weight_col:
         dt.setWeightCol(weight_col)
     return dt
@@ -95,7 +100,7 @@ def single_tree_forest(depth: int = 10, bins: int = 64, seed: int = 42,
                        weight_col: str | None = WEIGHT) -> RandomForestClassifier:
     """One tree on every row and every feature."""
     return random_forest(1, depth, bins, seed, subset="all", bootstrap=False, rate=1.0,
-                         weight_col=weight_col)
+                         weight_col=weight_col).setMinInstancesPerNode(SINGLE_TREE_LEAF)
 
 
 def subsampled_forest(trees: int = 100, depth: int = 10, bins: int = 64, seed: int = 42,
@@ -112,16 +117,15 @@ def fit_chain(train: DataFrame, preprocessing: Sequence, classifier) -> Pipeline
     return fit_shared(train, preprocessing, {"model": classifier})["model"]
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """``df`` in at least as many partitions as the cluster runs tasks at once.
+#: Partitions that training rows are dealt to. Forests draw rows by partition
+#: and position, so a fixed number gives the same trees on any cluster.
+TRAINING_PARTITIONS = 64
 
-    A fit reads its cached input many times (every optimizer iteration, every
-    tree level), so an input with fewer partitions than task slots (a few
-    large files) is spread once before it is cached; a finer input is left
-    as it is.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+def _dealt(df: DataFrame) -> DataFrame:
+    """``df`` in ``TRAINING_PARTITIONS`` partitions with rows in a fixed place, by a hash of their values."""
+    place = F.xxhash64(*df.columns)
+    return df.repartition(TRAINING_PARTITIONS, place).sortWithinPartitions(place)
 
 
 def fit_shared(train: DataFrame, preprocessing: Sequence,
@@ -134,7 +138,7 @@ def fit_shared(train: DataFrame, preprocessing: Sequence,
     spilling to disk); both are released afterwards,
     and a lost block is recomputed from the deterministic lineage.
     """
-    cached = _spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = _dealt(train).persist(StorageLevel.MEMORY_AND_DISK)
     prepared = None
     try:
         prep = Pipeline(stages=list(preprocessing)).fit(cached)

@@ -112,7 +112,7 @@ def early_stopping(history: DataFrame, patience: int = 3, metric: str = "val_auc
             F.when(wait >= patience, x["e"]).alias("stop")))
 
     walked = per_run.select(*group, "epochs_logged", F.col("h"),
-                            F.aggregate(F.slice("h", 2, 1_000_000), init, step).alias("s"))
+                            F.aggregate(F.slice("h", F.lit(2), F.size("h")), init, step).alias("s"))
     return walked.select(
         *group,
         F.coalesce(F.col("s.stop"), F.element_at("h", -1)["e"]).cast("int").alias("stop_epoch"),

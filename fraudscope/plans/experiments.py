@@ -236,7 +236,7 @@ def prepare_network_rows(raw: DataFrame, seed: int = 42, fill_missing: bool = Tr
     preprocessing and single-precision feature arrays ``x``."""
     split, quotas = prepare_local(raw, seed)
     held = validation_holdout(split, "trans_num", 0.2, seed)
-    train = held.filter(F.col("split") == "train")
+    train = held.filter(F.col("split") != "test")  # validation rows too, as in the GLM job
     prep = Pipeline(stages=local_preprocessing(fill_missing=fill_missing)).fit(train)
     rows = prep.transform(held).select("_c0", "trans_num", "label", "split",
                                        vector_to_array("features", "float32").alias("x"))

@@ -34,7 +34,8 @@ def latest_metric_reports(spark: SparkSession, folder: str, table: str | None =
     version (``version=<n>``); a merge reads the newest version, unions the
     incoming reports, keeps the latest per (run, model) and writes version
     n + 1. Nothing is deleted, so a failed merge leaves the last good version
-    in place and readers of an older version are never disturbed.
+    in place and readers of an older version are never disturbed. A folder that
+    a failed merge left without rows is filled by the next one.
     """
     root = (table or fresh_dir(spark, "metric_reports")).rstrip("/")
     existing, version = None, 0
@@ -47,7 +48,7 @@ def latest_metric_reports(spark: SparkSession, folder: str, table: str | None =
         existing = versions.filter(F.col("version") == version).drop("version")
     merged = reports.upsert_reports(existing, _reports(spark, folder))
     target = f"{root}/version={version + 1}"
-    merged.write.mode("errorifexists").parquet(target)
+    merged.write.mode("append").parquet(target)
     return spark.read.schema(METRIC_REPORT_SCHEMA).parquet(target)
 
 

@@ -127,7 +127,7 @@ def validate_transactions(spark: SparkSession, folder: str, out: str | None = No
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     quarantined = spark.read.parquet(f"{out}/quarantine")
     for r in quarantined.groupBy("reason").count().collect():
-        log.info("quarantined %d rows: %s", r["count"], r["reason"])
+        log.warning("quarantined %d rows: %s", r["count"], r["reason"])
     return quarantined.select("_c0", KEY, "reason")
 
 
@@ -259,7 +259,7 @@ def stratified_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
 def exact_stratified_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Usable transactions split with exact class quotas; the quotas are logged."""
     out, quotas = sampling.exact_stratified_split(_labelled(spark, folder), "label", KEY, 0.2, seed)
-    log.info("test rows per class: %s", quotas)
+    log.warning("test rows per class: %s", quotas)
     return out.select("_c0", KEY, "label", "split")
 
 

@@ -30,7 +30,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        v = round(v, 6)
+        return int(v) if v.is_integer() else v  # a nullable integer column arrives as floats
     if hasattr(v, "item"):
         return _norm(v.item())
     if v is pd.NaT:

@@ -81,7 +81,7 @@ class LanguageModel:
         return self.languages[best], float(p[best])
 
 
-def fit(texts: list[str], languages: list[str], dimensions: int = 16, epochs: int = 5, rate: float = 0.5,
+def fit(texts: list[str], languages: list[str], dimensions: int = 16, steps: int = 16_000, rate: float = 0.5,
         accepted_share: float = 0.99, seed: int = 3) -> LanguageModel:
     """Train on four fifths of the texts and calibrate on the rest.
 
@@ -96,6 +96,7 @@ def fit(texts: list[str], languages: list[str], dimensions: int = 16, epochs: in
     linear, bias = np.zeros((dimensions, len(names))), np.zeros(len(names))
     order = random.permutation(len(texts))
     held, seen = order[:len(order) // 5], order[len(order) // 5:]
+    epochs = -(-steps // len(seen))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in random.permutation(seen):

@@ -66,21 +66,21 @@ class WordEncoder:
     def _meet(self, left: str, right: str) -> bool:
         """Whether the letters of two neighbouring tokens merge to just these two."""
         pair = (left, right)
-        if pair in self._ranks:
-            return False
-        if (known := self._pairs.get(pair)) is None:
-            if len(self._pairs) >= 2 * self.limit:
-                self._pairs.clear()
-            known = self._pairs[pair] = self._merge(self._symbols(left) + self._symbols(right)) == [left, right]
+        if len(self._pairs) >= 2 * self.limit:
+            self._pairs.clear()
+        known = self._pairs[pair] = (pair not in self._ranks and
+                                     self._merge(self._symbols(left) + self._symbols(right)) == [left, right])
         return known
 
     def _last_token(self, path: str, last: list[str]) -> str:
         """The last token of a prefix, given those of all shorter ones."""
-        vocab, letters = self._vocab, len(last)
+        vocab, pairs, letters = self._vocab, self._pairs, len(last)
         for start in range(max(0, letters - self._longest), letters):
             token = path[start:]
-            if token in vocab and (self._meet(last[start], token) if start else self._alone(token)):
-                return token
+            if token in vocab:
+                known = pairs.get((last[start], token)) if start else self._alone(token)
+                if self._meet(last[start], token) if known is None else known:
+                    return token
         raise ValueError(f"the vocabulary has no token that ends {path!r}")
 
     def _alone(self, token: str) -> bool:
@@ -129,29 +129,36 @@ class WordEncoder:
         else:
             text = self._tokenizer.normalizer.normalize_str(part)
             return [w for w, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        return [w.encode().decode("latin-1").translate(self._letters) for w in found]
+        return [w if w.isascii() else w.encode().decode("latin-1").translate(self._letters) for w in found]
 
     def learn(self, texts: list[str]) -> None:
         """Encode the parts of these texts that are new."""
-        fresh = {p for t in texts for p in t.split(" ")} - self._parts.keys()
-        if len(self._parts) + len(fresh) > self.limit:
-            self._parts, self._words = {}, {}
-            fresh = {p for t in texts for p in t.split(" ")}
-        pieces = {p: [[x] if x in self._special else self._split(x) for x in self._cut_special.split(p) if x]
-                  for p in fresh}
-        words = {w for found in pieces.values() for x in found for w in x if w not in self._special}
-        for word, tokens in self.encode_words(words - self._words.keys()).items():
-            self._words[word] = (" ".join([str(self._vocab[t]) for t in tokens]), " ".join(tokens), len(tokens))
+        parts = {p for t in texts for p in t.split(" ")}
+        if len(self._parts) > self.limit:  # keep what is in use
+            self._parts = {p: self._parts[p] for p in parts if p in self._parts}
+        if len(self._words) > self.limit:
+            self._words = {}
+        pieces = {p: self._split(p) if not any(x in p for x in self._special) else [
+            w for x in self._cut_special.split(p) if x for w in ([x] if x in self._special else self._split(x))]
+            for p in parts if p not in self._parts}
         for special, number in self._special.items():
             self._words[special] = (str(number), special, 1)
+        known = self._words
+        for word, tokens in self.encode_words({w for found in pieces.values() for w in found if w not in known}).items():
+            known[word] = (" ".join([str(self._vocab[t]) for t in tokens]), " ".join(tokens), len(tokens))
         for part, found in pieces.items():
-            known = [self._words[w] for x in found for w in x]
-            self._parts[part] = (" ".join([k[0] for k in known]), " ".join([k[1] for k in known]), sum(k[2] for k in known))
+            if len(found) == 1:
+                self._parts[part] = known[found[0]]
+            else:
+                each = [known[w] for w in found]
+                self._parts[part] = (" ".join([k[0] for k in each]), " ".join([k[1] for k in each]), sum([k[2] for k in each]))
 
     def encode(self, text: str) -> tuple[str, str, int]:
         """Space-joined ids, the decoded text and the number of tokens; call ``learn`` first."""
-        found = [k for k in map(self._parts.__getitem__, text.split(" ")) if k[2]]
-        return " ".join([k[0] for k in found]), " ".join([k[1] for k in found]), sum([k[2] for k in found])
+        ids, decoded, n = zip(*map(self._parts.__getitem__, text.split(" ")), strict=True)
+        if 0 in n:  # parts without a token take no separator
+            ids, decoded = filter(None, ids), filter(None, decoded)
+        return " ".join(ids), " ".join(decoded), sum(n)
 
 
 @functools.lru_cache(maxsize=1)
@@ -166,7 +173,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(shipped.value)
-        for batch in slices(batches, 4096):
+        for batch in slices(batches, 2048):
             texts = [x or "" for x in batch.column(1).to_pylist()]
             encoder.learn(texts)
             ids, decoded, n = zip(*map(encoder.encode, texts), strict=True)

@@ -65,6 +65,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", t
             .mapInArrow(compute, "doc_id bigint, fingerprint bigint"))
 
 
+def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits; of a signed number NumPy would count those of the absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 class BKTree:
     """Fingerprints under their distance to a parent; small subtrees stay flat."""
 
@@ -72,7 +77,7 @@ class BKTree:
         self.index = np.arange(len(values)) if index is None else index
         self.values, self.children = values, {}
         if len(values) > LEAF:
-            distance = np.bitwise_count(values[1:] ^ values[0])
+            distance = _distance(values[1:], values[0])
             for d in np.unique(distance):
                 inside = np.flatnonzero(distance == d) + 1
                 self.children[int(d)] = BKTree(values[inside], self.index[inside])
@@ -83,10 +88,10 @@ class BKTree:
         """Index arrays (query, member) of pairs within the radius, a bounded number at a time."""
         index = np.arange(len(queries)) if index is None else index
         for at in range(0, len(queries), 16_384):
-            q, m = np.nonzero(np.bitwise_count(queries[at:at + 16_384, None] ^ self.values[None]) <= radius)
+            q, m = np.nonzero(_distance(queries[at:at + 16_384, None], self.values[None]) <= radius)
             yield index[at + q], self.index[m]
         if self.children:
-            distance = np.bitwise_count(queries ^ self.values[0]).astype(np.int64)
+            distance = _distance(queries, self.values[0]).astype(np.int64)
             for d, child in self.children.items():
                 near = np.flatnonzero(np.abs(distance - d) <= radius)
                 if len(near):

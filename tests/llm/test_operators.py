@@ -99,6 +99,22 @@ def test_divided_shards_lose_no_link(spark):
     assert groups[0] == groups[1] and groups[0]
 
 
+def test_links_count_all_64_bits(spark):
+    rng = np.random.default_rng(3)
+    bases = [int(x) for x in rng.integers(0, 1 << 64, 100, np.uint64)]
+    values = sorted({b ^ flip for b in bases for flip in (0, 1 << 63 | 1, 1 << 62 | 1 << 63 | 1 << 20)})
+    signed = [v - (v >> 63 << 64) for v in values]
+    group = list(range(len(values)))
+    for _ in range(3):
+        group = [min(group[j] for j, w in enumerate(values) if (v ^ w).bit_count() <= 3) for v in values]
+    pairs = list(simhash.BKTree(np.array(signed)).search(np.array(signed), 3))
+    assert sum(len(a) for a, _ in pairs) == sum((v ^ w).bit_count() <= 3 for v in values for w in values)
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "fingerprint bigint"), 3)
+    found = {r.node: r.component for r in simhash.connected_components(links).collect()}
+    same = lambda names: {frozenset(i for i, x in enumerate(names) if x == n) for n in names}
+    assert same([found.get(v, v) for v in signed]) == same(group)
+
+
 def test_repeated_windows(docs, empty):
     got, seen = by_id(remove_repeats(docs)), set()
     for i, text in enumerate(_texts()):

@@ -11,6 +11,10 @@ A first pass counts minimisers, since a window can only repeat if its minimiser
 does; a filter of fixed size holds those that do, and the rest stays where it is.
 (A full filter lets more through but loses nothing.) And marks, not texts, come back.
 
+A common phrase can be the minimiser of different windows in very many documents.
+The windows of such a minimiser travel as their hashes, each to a bucket of its
+own hash: equal ones still meet, and no bucket grows with the phrase.
+
 Equality is that of two independent 64-bit hashes of the whole window. Rows that
 share an id are copies of one document and get the same result. Null and empty
 texts have no words. Rows whose id is null neither remove nor lose words.
@@ -29,7 +33,7 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 2_000_000
 GROUP_WORDS = 6
 MARK_SCHEMA = pa.schema([("bucket", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()),
-                         ("windows", pa.int64()), ("words", pa.binary())])
+                         ("windows", pa.int64()), ("second_hash", pa.int64()), ("words", pa.binary())])
 
 _FACTOR = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -132,66 +136,81 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, lis
         yield np.fromiter(docs, np.int64), list(docs.values())
 
 
-def _repeated_minimisers(rows: DataFrame, size: int, filter_bits: int):
-    """A broadcast bit set with the slot of every minimiser that occurs twice."""
+def _repeated_minimisers(rows: DataFrame, size: int, filter_bits: int, bucket_strings: int):
+    """Two broadcast bit sets: the slots of minimisers that occur twice, and of those above ``bucket_strings``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _chunks(batches):
             words = Words(texts, size)
             least = words.minimisers()
-            first, _ = _runs(np.ones(len(least), bool), least, words.text[words.windows])
-            value, times = np.unique(_mixed(least[first]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(np.minimum(times, 2), pa.int8())],
-                                             names=["minimiser", "times"])
+            first, last = _runs(np.ones(len(least), bool), least, words.text[words.windows])
+            value, run = np.unique(_mixed(least[first]), return_inverse=True)
+            # A run longer than one place of the minimiser allows counts as several.
+            times = np.bincount(run, 1 + (last - first) // (size - GROUP_WORDS + 1), len(value)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(times)], names=["minimiser", "times"])
 
     slot = F.col("minimiser").bitwiseAND(F.lit((1 << filter_bits) - 1))
-    sets = (rows.mapInArrow(count, "minimiser bigint, times tinyint")
+    sets = (rows.mapInArrow(count, "minimiser bigint, times bigint")
             .groupBy("minimiser").agg(F.sum("times").alias("times")).where("times > 1")
-            .groupBy(F.shiftright(slot, 6).alias("at"))
+            .groupBy(F.shiftright(slot, 6).alias("at"), (F.col("times") > bucket_strings).cast("int").alias("common"))
             .agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(minimiser & 63 AS INT))")).alias("bits")).toArrow())
-    words = np.zeros(1 << (filter_bits - 6), np.int64)
-    words[sets["at"].to_numpy()] = sets["bits"].to_numpy()
+    words = np.zeros((2, 1 << (filter_bits - 6)), np.int64)
+    words[sets["common"].to_numpy(), sets["at"].to_numpy()] = sets["bits"].to_numpy()
+    words[0] |= words[1]
     return rows.sparkSession.sparkContext.broadcast(words)
 
 
-def repeated_spans(docs: DataFrame, size: int = 20, key: str = "doc_id", text: str = "text",
-                   filter_bits: int = 28) -> DataFrame:
-    """(doc_id, start, windows): runs of windows, from word ``start`` on, that all occurred earlier.
-
-    Earlier means in a document with a smaller id, or before in the same one.
-    """
-    rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    repeated = _repeated_minimisers(rows, size, filter_bits)
+def _bucketed(rows: DataFrame, size: int, filter_bits: int, bucket_strings: int) -> DataFrame:
+    """Rows of ``MARK_SCHEMA``: marks of repeats that a task saw itself, and by
+    bucket all windows that may occur elsewhere, as packed strings or as hashes."""
+    repeated = _repeated_minimisers(rows, size, filter_bits, bucket_strings)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mask = np.uint64((1 << filter_bits) - 1)
         for doc_ids, texts in _chunks(batches):
             words = Words(texts, size)
-            at, least = words.windows, words.minimisers()
+            at, least, hashes = words.windows, words.minimisers(), words.hashes()
             text_no = words.text[at]
             doc, start = doc_ids[text_no], at - words.first_word[text_no]
-            later = _later(words.hashes(), doc, start)
+            later = _later(hashes, doc, start)
             slot = (_mixed(least) & mask).astype(np.int64)
-            maybe = ~later & ((repeated.value[slot >> 6] >> (slot & 63)) & 1 == 1)
+            maybe, common = ((bits[slot >> 6] >> (slot & 63)) & 1 == 1 for bits in repeated.value)
             a, b = _runs(later, text_no)
-            c, d = _runs(maybe, text_no, least)
+            c, d = _runs(~later & maybe & ~common, text_no, least)
+            e = np.flatnonzero(~later & common)
             packed = [words.data[x:y] for x, y in zip(words.starts[at[c]].tolist(),
                                                       words.ends[at[d] + size - 1].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([_mixed(doc[a].view(np.uint64)), least[c]]).view(np.int64)),
-                pa.array(np.concatenate([doc[a], doc[c]])), pa.array(np.concatenate([start[a], start[c]])),
-                pa.array(np.concatenate([b - a, d - c]) + 1), pa.array([None] * len(a) + packed, pa.binary())],
-                schema=MARK_SCHEMA)
+                pa.array(np.concatenate([_mixed(doc[a].view(np.uint64)), least[c], hashes[0][e]]).view(np.int64)),
+                pa.array(np.concatenate([doc[a], doc[c], doc[e]])), pa.array(np.concatenate([start[a], start[c], start[e]])),
+                pa.array(np.concatenate([b - a, d - c, e - e]) + 1),
+                pa.concat_arrays([pa.nulls(len(a) + len(c), pa.int64()), pa.array(hashes[1][e].view(np.int64))]),
+                pa.array([None] * len(a) + packed + [None] * len(e), pa.binary())], schema=MARK_SCHEMA)
+
+    return rows.mapInArrow(cut, "bucket bigint, doc_id bigint, start bigint, windows bigint, second_hash bigint, words binary")
+
+
+def repeated_spans(docs: DataFrame, size: int = 20, key: str = "doc_id", text: str = "text",
+                   filter_bits: int = 28, bucket_strings: int = 10_000) -> DataFrame:
+    """(doc_id, start, windows): runs of windows, from word ``start`` on, that all occurred earlier.
+
+    Earlier means in a document with a smaller id, or before in the same one.
+    """
+    rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
 
     def settle(table: pa.Table) -> pa.RecordBatch:
-        """Marks of a bucket's rows: those that came as marks, and those of its packed strings."""
-        done = table.filter(table["words"].is_null())
+        """Marks of a bucket's rows: those that came as marks, and those of its packed strings and hashed windows."""
+        hashed = table.filter(table["second_hash"].is_valid())
         open_ = table.filter(table["words"].is_valid())
+        table = table.filter(table["second_hash"].is_null())
+        done = table.filter(table["words"].is_null())
         words = Words(open_["words"].to_pylist(), size)
         at = words.windows
         text_no = words.text[at]
-        doc = open_["doc_id"].to_numpy()[text_no]
-        start = open_["start"].to_numpy()[text_no] + at - words.first_word[text_no]
-        a, b = _runs(_later(words.hashes(), doc, start), text_no)
+        doc = np.concatenate([open_["doc_id"].to_numpy()[text_no], hashed["doc_id"].to_numpy()])
+        start = np.concatenate([open_["start"].to_numpy()[text_no] + at - words.first_word[text_no], hashed["start"].to_numpy()])
+        hashes = tuple(np.concatenate([own, hashed[name].to_numpy().view(np.uint64)])
+                       for own, name in zip(words.hashes(), ("bucket", "second_hash"), strict=True))
+        a, b = _runs(_later(hashes, doc, start), np.concatenate([text_no, len(open_) + np.arange(len(hashed))]))
         return pa.RecordBatch.from_arrays([
             pa.array(np.concatenate([done["doc_id"].to_numpy(), doc[a]])),
             pa.array(np.concatenate([done["start"].to_numpy(), start[a]])),
@@ -210,8 +229,7 @@ def repeated_spans(docs: DataFrame, size: int = 20, key: str = "doc_id", text: s
         if held:
             yield settle(pa.Table.from_batches(held))
 
-    strings = rows.mapInArrow(cut, "bucket bigint, doc_id bigint, start bigint, windows bigint, words binary")
-    return (strings.repartition("bucket").sortWithinPartitions("bucket")
+    return (_bucketed(rows, size, filter_bits, bucket_strings).repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(sort_windows, "doc_id bigint, start bigint, windows bigint"))
 
 

@@ -14,8 +14,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fraudscope.llm import encoding, language, line_cleaning, packing, secret_scan, simhash, token_files, url_filter
-from fraudscope.llm import word_bpe
+from fraudscope.llm import encoding, language, line_cleaning, packing, repeated_windows, secret_scan, simhash
+from fraudscope.llm import token_files, url_filter, word_bpe
 from fraudscope.llm.inner_product import top_inner_products
 from fraudscope.llm.repeated_windows import remove_repeats
 
@@ -130,6 +130,21 @@ def test_repeated_windows(docs, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_common_phrase_fills_no_bucket(spark):
+    rng = random.Random(6)
+    fresh = lambda n: " ".join(f"u{rng.getrandbits(60)}" for _ in range(n))
+    phrases = [fresh(6) for _ in range(3000)]
+    phrase = phrases[int(repeated_windows.Words([p.encode() for p in phrases], 6).minimisers().argmin())]
+    texts = [f"{fresh(14)} {phrase} {fresh(14)}" for _ in range(400)]
+    texts += [fresh(3) + " " + texts[5], texts[9]]  # repeats whose windows hold the phrase
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(7).persist()
+    largest = lambda limit: repeated_windows._bucketed(rows, 20, 20, limit).groupBy("bucket").count().agg(F.max("count")).first()[0]
+    assert largest(1000) >= 400 and largest(50) <= 50
+    spans = [{(r.doc_id, r.start + i) for r in repeated_windows.repeated_spans(rows, bucket_strings=n).collect()
+              for i in range(r.windows)} for n in (50, 1000)]
+    assert spans[0] == spans[1] == {(400, 3 + i) for i in range(15)} | {(401, i) for i in range(15)}
+
+
 @pytest.fixture(scope="module")
 def byte_tokenizer():
     from tokenizers import Tokenizer

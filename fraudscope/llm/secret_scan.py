@@ -3,15 +3,16 @@
 Three patterns catch assigned passwords and keys, cloud access keys and long hex
 strings. Beyond them, a long string that stands near a word such as "key" or
 "bearer" is weighed by zstandard, primed with a dictionary of identifiers and
-the text around the string. Names, paths and repeated strings cost few bytes
-there; a string that costs nearly its own length carries a secret's worth of
-randomness and is reported.
+the text around the string, in which other copies of it are blanked. Names,
+paths and strings with a pattern cost few bytes there; one that costs nearly as
+much as a random string of its letters and length is reported at all its places.
 
 Null and empty texts have no secrets. Offsets count code points, ends excluded.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -48,11 +49,21 @@ class Span(NamedTuple):
 
 
 def novelty(candidate: str, around: str) -> float:
-    """Marginal compressed bytes per byte of a string, given identifiers and its surroundings."""
+    """Marginal compressed bytes of a string, given identifiers and its surroundings,
+    as a share of those of a random string of the same letters and length."""
     primer = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     press = zstandard.ZstdCompressor(level=3, dict_data=primer, write_checksum=False, write_content_size=False)
-    data = candidate.encode()
-    return (len(press.compress(data)) - len(press.compress(b""))) / len(data)
+    chance = "".join(random.Random(0).choices(sorted(set(candidate)), k=len(candidate)))
+    own, other, empty = (len(press.compress(x.encode())) for x in (candidate, chance, ""))
+    return (own - empty) / max(1, other - empty)
+
+
+def _around(text: str, start: int, end: int, size: int) -> str:
+    """``size`` characters on each side of text[start:end], with copies of it blanked."""
+    wanted, blank = text[start:end], " " * (end - start)
+    reach = size + end - start  # holds every copy whole that touches the surroundings
+    before = text[max(0, start - reach):start].replace(wanted, blank)
+    return before[-size:] + text[end:end + reach].replace(wanted, blank)[:size]
 
 
 def find_secrets(text: str | None, min_novelty: float = 0.75, surroundings: int = 400) -> list[Span]:
@@ -71,8 +82,7 @@ def find_secrets(text: str | None, min_novelty: float = 0.75, surroundings: int
             known = any(s.start < b and a < s.end for s in found)
             # A secret mixes letters and digits; a word, a number or a ruled line does not.
             mixed = re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1])
-            around = text[max(0, a - surroundings):a] + text[b:b + surroundings]
-            if mixed and not known and novelty(m[1], around) >= min_novelty:
+            if mixed and not known and novelty(m[1], _around(text, a, b, surroundings)) >= min_novelty:
                 found.append(Span(a, 3, b))
     return sorted(found)
 

@@ -224,6 +224,18 @@ def test_secrets():
     assert secret_scan.find_secrets(None) == secret_scan.find_secrets("token: ab") == []
 
 
+def test_repeated_and_hex_secrets():
+    rng = random.Random(8)
+    token = "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=40))  # made up
+    text = "".join(f'curl -H "Authorization: Bearer {token}" https://example.org/{x}\n' for x in ("users", "orders"))
+    found = secret_scan.find_secrets(text)
+    assert [text[s.start:s.end] for s in found] == [token, token]
+    assert token not in secret_scan.redact(text, found)
+    upper = "".join(rng.choices("0123456789ABCDEF", k=128))  # made up
+    assert [s.end - s.start for s in secret_scan.find_secrets(f"private key {upper}")] == [128]
+    assert secret_scan.find_secrets("key " + "item-0001-" * 12 + "x") == []
+
+
 def test_languages_on_texts_held_out(spark, small_dir, empty):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     held = F.col("doc_id") % 4 == 0

@@ -9,7 +9,8 @@ multiplied out, in whole numbers.
 
 Components are scaled and rounded down to integers. Vectors that are null or hold
 a null, NaN or infinite component take no part; shorter vectors count as padded
-with zeros. Equal scores are ranked by the smaller id.
+with zeros. Equal scores are ranked by the smaller id. Rows that share an id are
+copies of one vector, which asks once and is found once.
 """
 
 from __future__ import annotations
@@ -87,9 +88,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
     rows = rows.withColumn("length", F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
     n, queries, width = rows.agg(F.count("*"), F.count_if("is_query"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     cells, blocks = max(1, -(-n // cell_rows)), max(1, -(-queries // block_rows))
-    dealt = (rows.repartitionByRange(cells, F.desc("length"), "vec_id").withColumn("cell", F.spark_partition_id())
+    # Copies have the same length and id, so they meet in one cell without another shuffle.
+    dealt = (rows.repartitionByRange(cells, F.desc("length"), "vec_id").dropDuplicates(["length", "vec_id"]).withColumn("cell", F.spark_partition_id())
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select("cell", "block", "vec_id", "v"))
-    asked = (rows.where("is_query").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    asked = (rows.where("is_query").dropDuplicates(["vec_id"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
              .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1)))).select("cell", "block", "vec_id", "v"))
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:

@@ -270,4 +270,7 @@ def test_inner_products(spark):
     want = {(q, rank + 1, j, int(whole[q] @ whole[j])) for q in range(0, 300, 20) for rank, j in enumerate(
         sorted((j for j in range(300) if j != q), key=lambda j: (-(whole[q] @ whole[j]), j))[:5])}
     assert {tuple(r) for r in got} == want
+    copies = df.union(df).union(df.where("vec_id % 3 = 0"))
+    got = top_inner_products(copies, F.col("vec_id") % 20 == 0, k=5, cell_rows=80, block_rows=6).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
     assert top_inner_products(df.where("vec_id < 0"), F.lit(True)).count() == 0

@@ -3,11 +3,15 @@
 Every stage takes (spark, docs, sf_dir) and works on all documents that the one
 before it kept; its result is written as Parquet and read again for the next.
 All but the last return the columns of ``documents``.
+
+Repeated rows are near copies of each other, so one of them stays. A document
+without an id passes through all stages; only its passages are not compared with
+those of others, since no id says which came first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.llm import line_cleaning, packing, secret_scan, simhash
@@ -17,10 +21,14 @@ from fraudscope.session import fresh_dir
 from fraudscope.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, changed: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows of ``docs`` with the text that ``changed`` (doc_id, new_text) has for them."""
-    joined = docs.drop("text", "n_chars").join(changed, "doc_id")
-    return joined.withColumns({"text": F.col("new_text"), "n_chars": F.length("new_text").cast("bigint")}).select(*columns)
+def _with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows, with another text and its length."""
+    return rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*columns)
+
+
+def _others(docs: DataFrame) -> list[str]:
+    """The columns that a change of the text leaves as they are."""
+    return [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
 
 
 def clean_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,21 +38,27 @@ def clean_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi")
+    """Keep one row of each group of near copies, that with the smallest id; a null id comes last."""
+    # Ids can be null or stand in several rows, so the rows are numbered, and stored to keep their numbers.
+    numbered, path = docs.withColumn("row_no", F.monotonically_increasing_id()), fresh_dir(spark, "numbered_documents")
+    numbered.write.parquet(path)
+    rows = spark.read.schema(numbered.schema).parquet(path)
+    groups = simhash.near_duplicate_groups(rows, key="row_no").select(F.col("doc_id").alias("row_no"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_no")
+    first = (groups.join(rows.select("row_no", "doc_id"), "row_no").groupBy("component_id").agg(F.min(order).alias("first"))
+             .select("first.row_no"))
+    return rows.join(first, "row_no", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occurred earlier; documents of which nothing is left go."""
-    kept = remove_repeats(docs).where("kept_text <> ''")
-    changed = kept.select("doc_id", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")).alias("new_text"))
-    return _with_text(docs, changed, docs.columns)
+    kept = remove_repeats(docs, carried=_others(docs)).where("kept_text <> ''")
+    return _with_text(kept, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")), docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mark."""
-    return _with_text(docs, secret_scan.scan_secrets(docs).select("doc_id", F.col("redacted").alias("new_text")), docs.columns)
+    return _with_text(secret_scan.scan_secrets(docs, carried=_others(docs)), F.col("redacted"), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,12 +23,13 @@ texts have no words. Rows whose id is null neither remove nor lose words.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2_000_000
 GROUP_WORDS = 6
@@ -233,9 +234,10 @@ def repeated_spans(docs: DataFrame, size: int = 20, key: str = "doc_id", text: s
             .mapInArrow(sort_windows, "doc_id bigint, start bigint, windows bigint"))
 
 
-def remove_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, text, n_words, n_removed, kept_text): every row without the words
-    that lie in a window which occurred earlier; kept words are joined by one space."""
+def remove_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text: str = "text",
+                   carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, text, n_words, n_removed, kept_text) and the ``carried`` columns: every row without the
+    words that lie in a window which occurred earlier; kept words are joined by one space."""
     marks = (repeated_spans(docs, size, key, text).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "windows")).alias("marks")))
 
@@ -255,8 +257,10 @@ def remove_repeats(docs: DataFrame, size: int = 20, key: str = "doc_id", text: s
                 n, removed, kept_text = zip(*out, strict=True) if out else ((), (), ())
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), part.column(1), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
-                    pa.array(kept_text, pa.string())], names=["doc_id", "text", "n_words", "n_removed", "kept_text"])
+                    pa.array(kept_text, pa.string()), *part.columns[3:]],
+                    names=["doc_id", "text", "n_words", "n_removed", "kept_text", *part.schema.names[3:]])
 
-    return (docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-            .join(marks, "doc_id", "left").select("doc_id", "text", "marks")
-            .mapInArrow(keep, "doc_id bigint, text string, n_words bigint, n_removed bigint, kept_text string"))
+    added = StructType.fromDDL("doc_id bigint, text string, n_words bigint, n_removed bigint, kept_text string")
+    return (docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"), *carried)
+            .join(marks, "doc_id", "left").select("doc_id", "text", "marks", *carried)
+            .mapInArrow(keep, StructType([*added, *docs.select(*carried).schema])))

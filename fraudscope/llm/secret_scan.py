@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .encoding import slices
 
@@ -97,8 +98,9 @@ def redact(text: str, spans: list[Span], mark: str = "[secret]") -> str:
     return "".join([*out, text[at:]])
 
 
-def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, spans array<struct<start, kind, end>>, redacted string) of every row; a null text stays null."""
+def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, spans array<struct<start, kind, end>>, redacted string) of every row,
+    and its ``carried`` columns; a null text stays null."""
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +110,9 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             yield pa.RecordBatch.from_arrays([
                 batch.column(0),
                 pa.array([[{"start": s.start, "kind": KINDS[s.kind], "end": s.end} for s in f] for f in found], spans_type),
-                pa.array([redact(x, f) if f else x for x, f in zip(texts, found, strict=True)], pa.string())],
-                names=["doc_id", "spans", "redacted"])
+                pa.array([redact(x, f) if f else x for x, f in zip(texts, found, strict=True)], pa.string()),
+                *batch.columns[2:]], names=["doc_id", "spans", "redacted", *batch.schema.names[2:]])
 
-    return (docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        scan, "doc_id bigint, spans array<struct<start: bigint, kind: string, end: bigint>>, redacted string"))
+    added = StructType.fromDDL("doc_id bigint, spans array<struct<start: bigint, kind: string, end: bigint>>, redacted string")
+    return (docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"), *carried)
+            .mapInArrow(scan, StructType([*added, *docs.select(*carried).schema])))

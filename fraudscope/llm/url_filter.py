@@ -7,7 +7,8 @@ smoothed with that after four, and so on down to none. Any other URL is judged b
 the difference of the two log-likelihoods per character, against a threshold
 that separates labelled URLs which the models did not learn from.
 
-Counts of all labelled URLs are added up by Spark in tables of fixed size. A null
+Every run of letters has its own count, in a table that Spark adds up and joins to
+the runs of the URLs to judge, so counts stay exact however many there are. A null
 URL, or one without ``://``, has an empty host and path. Without labelled URLs of
 both kinds every other URL is allowed.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 
 ORDER = 5
-SLOT_BITS = 20
+BLOCK_BITS = 13
 
 
 class Rule(NamedTuple):
@@ -62,87 +63,103 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def _grams(urls: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
-    """For 0 to ORDER + 1 letters that end at each place, their slot; and each place's URL.
-
-    The slot of k letters before a place is that of the context of k letters.
-    """
+def _places(urls: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each character of the URLs and each end: the last ORDER + 1 letters there, a byte each, and the URL's number."""
     texts = [b"\x02" * ORDER + (u or "").encode() + b"\x03" for u in urls]
-    letters = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
-    sizes = np.array([len(t) for t in texts])
+    letters = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
+    sizes = np.array([len(t) for t in texts], np.int64)
     url = np.repeat(np.arange(len(texts)), sizes)
     inside = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    code, slots = np.zeros(len(letters), np.uint64), []
-    for k in range(ORDER + 2):
-        mixed = (code + np.uint64(k + 1)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        slots.append((mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64))
-        if k <= ORDER:
-            code = code | (np.concatenate([np.zeros(k, np.uint64), letters[:len(letters) - k]]) << np.uint64(8 * k))
-    return [s for s in slots], np.where(inside >= ORDER, url, -1)
+    code = letters.copy()
+    for k in range(1, ORDER + 1):
+        code[k:] |= letters[:-k] << (8 * k)
+    return code[inside >= ORDER], url[inside >= ORDER]
+
+
+def _run(code: np.ndarray, k: int) -> np.ndarray:
+    """The last k letters of each code, as a number that no other run of letters has."""
+    return code & ((1 << 8 * k) - 1) | k << 56
+
+
+def _log_ratios(code: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Log-likelihood of each place's last letter in allowed less that in blocked URLs; ``runs`` are sorted."""
+    def times(wanted: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(runs, wanted), len(runs) - 1)
+        return np.where(runs[at] == wanted, counts[:, at], 0)
+
+    p = np.full((2, len(code)), 1 / 256)
+    for k in range(ORDER + 1):
+        p = (times(_run(code, k + 1)) + 4 * p) / (times(_run(code >> 8, k)) + 4)
+    blocked, allowed = np.log(np.maximum(p, 1e-12))
+    return allowed - blocked
 
 
 @dataclass
 class UrlModel:
-    """Counts by slot for blocked (0) and allowed (1) URLs, and the threshold between them."""
+    """(run, blocked, allowed): how often each run of letters occurs; and the threshold between the kinds."""
 
-    counts: np.ndarray
+    counts: DataFrame
     threshold: float = 0.0
 
-    def scores(self, urls: list[str]) -> np.ndarray:
-        """Log-likelihood as an allowed less that as a blocked URL, per character."""
-        slots, url = _grams(urls)
-        at = np.flatnonzero(url >= 0)
-        logs = []
-        for counts in self.counts:
-            p = np.full(len(at), 1 / 256)
-            for k in range(ORDER + 1):
-                # The context of k letters ends one place before.
-                p = (counts[slots[k + 1][at]] + 4 * p) / (counts[slots[k][at - 1]] + 4)
-            logs.append(np.log(np.maximum(p, 1e-12)))
-        total = np.bincount(url[at], logs[1] - logs[0], len(urls))
-        return total / np.maximum(np.bincount(url[at], minlength=len(urls)), 1)
-
-
-def _learn(labelled: DataFrame) -> np.ndarray | None:
-    """Counts of all (url, allowed) rows."""
+
+def _learn(labelled: DataFrame) -> DataFrame | None:
+    """Counts of all (url, allowed) rows; None without both kinds."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots, url = _grams(batch.column(0).to_pylist())
-            at = np.flatnonzero(url >= 0)
-            allowed = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)[url[at]]
-            # A context is counted where a letter follows it, under the slot of its own letters.
-            every = np.concatenate([slots[k + 1][at] for k in range(ORDER + 1)] + [slots[0][at - 1]])
-            slot, n = np.unique(every + np.tile(allowed << SLOT_BITS, ORDER + 2), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(n)], names=["slot", "n"])
-
-    total = labelled.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 << SLOT_BITS)
-    counts[total["slot"].to_numpy()] = total["n"].to_numpy()
-    counts = counts.reshape(2, -1)
-    return counts if counts.any(axis=1).all() else None
+            code, url = _places(batch.column(0).to_pylist())
+            allowed = batch.column(1).to_numpy(zero_copy_only=False)[url]
+            last = np.diff(url, append=-1) != 0
+            # A run is counted where a letter follows it; the longest, and those at the end, have none that does.
+            for kind in (False, True):
+                own, ends = code[allowed == kind], code[(allowed == kind) & last]
+                run, n = np.unique(np.concatenate([_run(own >> 8, k) for k in range(ORDER + 1)] + [_run(own, ORDER + 1)]
+                                                  + [_run(ends, k) for k in range(1, ORDER + 1)]), return_counts=True)
+                none = np.zeros_like(n)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (run, none if kind else n, n if kind else none)],
+                                                 names=["run", "blocked", "allowed"])
+
+    path = fresh_dir(labelled.sparkSession, "url_letters")
+    schema = "run bigint, blocked bigint, allowed bigint"
+    (labelled.mapInArrow(count, schema).groupBy("run").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
+     .write.parquet(path))
+    counts = labelled.sparkSession.read.schema(schema).parquet(path)
+    return counts if counts.where("run = 0 AND blocked > 0 AND allowed > 0").count() else None
 
 
 def _score(rows: DataFrame, model: UrlModel, columns: str) -> DataFrame:
-    """Adds ``score`` to rows whose last column is ``url``."""
-    shipped = rows.sparkSession.sparkContext.broadcast(model)
+    """Adds ``score``, the mean log-ratio of a URL's characters, to rows whose last columns are ``url`` and ``block``.
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Each block of rows meets the counts of just the runs that occur in it.
+    """
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = shipped.value.scores(batch.column(batch.num_columns - 1).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values)], names=[*batch.schema.names[:-1], "score"])
+            block = batch.column(1).to_numpy()
+            for b in np.unique(block):
+                code = np.unique(_places(batch.column(0).filter(pa.array(block == b)).to_pylist())[0])
+                run = np.unique(np.concatenate([_run(x, k + i) for i, x in enumerate((code >> 8, code)) for k in range(ORDER + 1)]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(run), b)), pa.array(run)], names=["block", "run"])
+
+    def score(urls: pa.Table, known: pa.Table) -> pa.Table:
+        run, first = np.unique(known["run"].to_numpy(), return_index=True)
+        counts = np.array([known[kind].to_numpy()[first] for kind in ("blocked", "allowed")])
+        code, url = _places(urls["url"].to_pylist())
+        code, at = np.unique(code, return_inverse=True)
+        total = np.bincount(url, _log_ratios(code, run, counts)[at], len(urls)) if len(urls) else np.empty(0)
+        return urls.drop_columns(["url", "block"]).append_column(
+            "score", pa.array(total / np.maximum(np.bincount(url, minlength=len(urls)), 1)))
 
-    return rows.mapInArrow(score, columns + ", score double")
+    known = rows.select("url", "block").mapInArrow(wanted, "block bigint, run bigint").join(model.counts, "run")
+    return rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, columns + ", score double")
 
 
 def fit(labelled: DataFrame) -> UrlModel | None:
-    """Learn from four fifths of the (url, allowed boolean) rows, and set the threshold on the rest."""
+    """Learn from four fifths of the (url, allowed boolean, block) rows, and set the threshold on the rest."""
     held = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    counts = _learn(labelled.where(~held))
+    counts = _learn(labelled.where(~held).select("url", "allowed"))
     if counts is None:
         return None
     model = UrlModel(counts)
-    scored = _score(labelled.where(held).select("allowed", "url"), model, "allowed boolean")
+    scored = _score(labelled.where(held).select("allowed", "url", "block"), model, "allowed boolean")
     cells = scored.groupBy(F.round(F.greatest(F.lit(-20.0), F.least(F.lit(20.0), "score")), 2).alias("score")).agg(
         F.sum(F.col("allowed").cast("long")).alias("good"), F.sum((~F.col("allowed")).cast("long")).alias("bad"))
     table = np.array([tuple(r) for r in cells.orderBy("score").collect()], float).reshape(-1, 3)
@@ -161,16 +178,19 @@ def filter_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url:
     rows = pages.select(F.col(key).cast("bigint").alias("page_id"), F.col(url).alias("url"))
     rows = rows.select("*", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rows = rows.select("*", fitting_rule(F.col("host"), F.col("path"), rules).alias("fit"))
+    # Rows that are stored behind each other form a block of bounded size.
+    rows = rows.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS))
     path = fresh_dir(spark, "urls")
     rows.write.parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)
-    model = fit(rows.where("fit IS NOT NULL").select("url", (F.col("fit.verdict") == "allow").alias("allowed")))
+    model = fit(rows.where("fit IS NOT NULL").select(
+        "url", (F.col("fit.verdict") == "allow").alias("allowed"), "block"))
     by_rule = rows.where("fit IS NOT NULL").select(
         "page_id", "host", "path", F.col("fit.prefix").alias("rule"), F.col("fit.verdict").alias("verdict"),
         F.lit(None).cast("double").alias("score"))
-    rest = rows.where("fit IS NULL").select("page_id", "host", "path", "url")
+    rest = rows.where("fit IS NULL").select("page_id", "host", "path", "url", "block")
     scored = (_score(rest, model, "page_id bigint, host string, path string") if model
-              else rest.drop("url").withColumn("score", F.lit(0.0)))
+              else rest.drop("url", "block").withColumn("score", F.lit(0.0)))
     threshold = model.threshold if model else 0.0
     return by_rule.union(scored.select(
         "page_id", "host", "path", F.lit(None).cast("string").alias("rule"),

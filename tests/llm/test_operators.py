@@ -258,6 +258,36 @@ def test_url_rules_and_model(spark):
     assert rows[122].rule is None and rows[123].verdict == "allow" and rows[124].verdict == "block"
 
 
+def test_url_scores_use_exact_counts(spark):
+    rng = random.Random(12)
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    urls = [f"http://{host}/{''.join(rng.choices(letters, k=60))}" for host in ("a.org", "b.net", "c.com") for _ in range(1500)]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    held = {r.page_id for r in frame.where("pmod(xxhash64(url), 5) = 0").collect()}
+    runs, contexts = ([collections.Counter(), collections.Counter()] for _ in range(2))
+    places = lambda u: [(f"<<<<<{u}>"[i - 5:i], f"<<<<<{u}>"[i]) for i in range(5, len(u) + 6)]
+    for i, url in enumerate(urls[:3000]):
+        for before, letter in places(url) if i not in held else ():
+            for k in range(6):
+                runs[i < 1500][before[5 - k:] + letter] += 1
+                contexts[i < 1500][before[5 - k:]] += 1
+
+    def log_likelihood(url, kind):
+        total = 0.0
+        for before, letter in places(url):
+            p = 1 / 256
+            for k in range(6):
+                p = (runs[kind][before[5 - k:] + letter] + 4 * p) / (contexts[kind][before[5 - k:]] + 4)
+            total += np.log(p)
+        return total / (len(url) + 1)
+
+    rules = [url_filter.Rule("allow", "a.org/"), url_filter.Rule("block", "b.net/")]
+    got = {r.page_id: r.score for r in url_filter.filter_urls(frame, rules).where("rule IS NULL").collect()}
+    assert sorted(got) == list(range(3000, 4500))
+    for i in range(3000, 3200):
+        assert got[i] == pytest.approx(log_likelihood(urls[i], True) - log_likelihood(urls[i], False), abs=1e-9)
+
+
 def test_inner_products(spark):
     rng = np.random.default_rng(9)
     vectors = rng.normal(0, 1, (300, 12)) * rng.uniform(0.1, 3, (300, 1))

@@ -9,9 +9,9 @@ side before it is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import model_threshold_rule
@@ -31,8 +31,8 @@ def clean_scores(scores: DataFrame, key: str | None = "score_id", label: str = "
     Exact repeats (equal ``key``) count once; rows whose label is not 0 or 1,
     or whose score is null or NaN, are left out.
     """
-    out = scores.dropDuplicates([key]) if key else scores
-    return out.filter(F.col(label).isin(0, 1) & F.col(score).isNotNull() & ~F.isnan(F.col(score)))
+    usable = scores.filter(F.col(label).isin(0, 1) & F.col(score).isNotNull() & ~F.isnan(F.col(score)))
+    return usable.dropDuplicates([key]) if key else usable
 
 
 def prediction_rule(rule: str = "per_model", threshold: float = 0.5, model_col: str = "model"):
@@ -234,40 +234,42 @@ def bucketed_auc(clean: DataFrame, group_cols: Sequence[str], curve: str = "ROC"
     return grid_areas(grid, group_cols, thresholds).select(*group_cols, name)
 
 
+def sums_by_threshold(rows: DataFrame, group_cols: Sequence[str], values: Mapping[str, Column], steps: int = 100,
+                      score: str = "probability") -> DataFrame:
+    """One row per (group, ``threshold`` k/steps), k = 0..steps, with two sums of each value.
+
+    ``<value>_under`` is over the group's rows that score below the threshold, ``<value>_from``
+    over the others. Rows are added up per grid cell first, map side; the running
+    sums then read at most steps + 2 cells of a group.
+    """
+    s, grid = F.col(score), F.lit(float(steps))
+    j = F.floor(s * steps).cast("int")
+    # Largest k with k/steps <= score, exact at the edges; -1 and steps at the ends.
+    cell = F.when((j + 1) / grid <= s, j + 1).when(j / grid <= s, j).otherwise(j - 1)
+    sums = (rows.groupBy(*group_cols, F.greatest(F.least(cell, F.lit(steps)), F.lit(-1)).alias("_cell"))
+            .agg(*[F.sum(v).alias(n) for n, v in values.items()]))
+    empty = sums.select(*group_cols).distinct().select(
+        *group_cols, F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("_cell"))
+    cells = (sums.unionByName(empty, allowMissingColumns=True).groupBy(*group_cols, "_cell")
+             .agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in values]))
+    group = Window.partitionBy(*group_cols).orderBy("_cell")
+    below, rest = group.rowsBetween(Window.unboundedPreceding, -1), group.rowsBetween(0, Window.unboundedFollowing)
+    totals = cells.select(*group_cols, "_cell", *[
+        F.coalesce(F.sum(n).over(w), F.lit(0)).alias(f"{n}_{side}") for n in values
+        for side, w in (("under", below), ("from", rest))])
+    return totals.where("_cell >= 0").withColumn("threshold", F.col("_cell") / grid).drop("_cell")
+
+
 def threshold_sweep(clean: DataFrame, group_cols: Sequence[str], steps: int = 100,
                     label: str = "label", score: str = "probability") -> DataFrame:
     """Confusion counts and fraud precision/recall at thresholds k/steps, k = 0..steps.
 
     Predicted fraud means score >= threshold. One row per (group, threshold).
     """
-    s = F.col(score)
-    j = F.floor(s * steps).cast("int")
-    # Largest k with k/steps <= score, exact at the edges; clipped to the grid.
-    b = (F.when((j + 1) / F.lit(float(steps)) <= s, j + 1)
-         .when(j / F.lit(float(steps)) <= s, j).otherwise(j - 1))
-    b = F.least(b, F.lit(steps))
-    hist = (clean.groupBy(*group_cols, b.alias("b"))
-            .agg(F.sum((F.col(label) == 1).cast("bigint")).alias("pos"),
-                 F.sum((F.col(label) == 0).cast("bigint")).alias("neg")))
-    cells = hist.groupBy(*group_cols).agg(
-        F.map_from_entries(F.collect_list(F.struct("b", "pos"))).alias("_pos"),
-        F.map_from_entries(F.collect_list(F.struct("b", "neg"))).alias("_neg"))
-
-    def at_least(m: str) -> Column:
-        dense = F.transform(F.sequence(F.lit(0), F.lit(steps)),
-                            lambda kk: F.coalesce(F.element_at(F.col(m), kk), F.lit(0).cast("bigint")))
-        return F.transform(F.sequence(F.lit(0), F.lit(steps)),
-                           lambda k: F.aggregate(F.slice(dense, k + 1, F.lit(steps + 1) - k),
-                                                 F.lit(0).cast("bigint"), lambda a, x: a + x))
-    def total(m: str) -> Column:
-        return F.aggregate(F.map_values(m), F.lit(0).cast("bigint"), lambda a, x: a + x)
-    arrays = cells.select(*group_cols, at_least("_pos").alias("_tp"), at_least("_neg").alias("_fp"),
-                          total("_pos").alias("_P"), total("_neg").alias("_N"))
-    rows = arrays.select(*group_cols, "_P", "_N", F.posexplode(F.arrays_zip("_tp", "_fp")).alias("k", "z"))
-    out = rows.select(
-        *group_cols, (F.col("k") / F.lit(float(steps))).alias("threshold"),
-        F.col("z._tp").alias("tp"), F.col("z._fp").alias("fp"),
-        (F.col("_P") - F.col("z._tp")).alias("fn"), (F.col("_N") - F.col("z._fp")).alias("tn"))
+    counts = sums_by_threshold(clean, group_cols, {"pos": (F.col(label) == 1).cast("bigint"),
+                                                   "neg": (F.col(label) == 0).cast("bigint")}, steps, score)
+    out = counts.select(*group_cols, "threshold", F.col("pos_from").alias("tp"), F.col("neg_from").alias("fp"),
+                        F.col("pos_under").alias("fn"), F.col("neg_under").alias("tn"))
     return out.withColumns({
         "fraud_precision": ratio(F.col("tp"), F.col("tp") + F.col("fp"), 0.0),
         "fraud_recall": ratio(F.col("tp"), F.col("tp") + F.col("fn"), 0.0),

@@ -14,12 +14,13 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
+from pyspark.ml.feature import Imputer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from ..spec import CATEGORICAL, FEATURES
+from ..spec import CATEGORICAL, FEATURES, NUMERIC
 from .encoding import (DictionaryEncoder, PopulationScaler, assembler, frequency_indexer,
                        sample_scaler)
 
@@ -33,6 +34,15 @@ def cluster_preprocessing() -> list:
     return [frequency_indexer(CATEGORICAL), assembler(FEATURES, "raw_features"), sample_scaler()]
 
 
+def filled_preprocessing() -> list:
+    """As ``cluster_preprocessing``, but a missing number becomes its mean over the training rows."""
+    values = ", ".join(f"CAST({c} AS DOUBLE) AS {c}_value" for c in NUMERIC)
+    return [frequency_indexer(CATEGORICAL), SQLTransformer(statement=f"SELECT *, {values} FROM __THIS__"),
+            Imputer(inputCols=[f"{c}_value" for c in NUMERIC], outputCols=[f"{c}_filled" for c in NUMERIC]),
+            assembler([f"{c}_filled" for c in NUMERIC] + [f"{c}_idx" for c in CATEGORICAL], "raw_features"),
+            sample_scaler()]
+
+
 def local_preprocessing(fill_missing: bool = True) -> list:
     """Alphabetical dictionaries (-1 unseen), the vector and population scaling.
 
@@ -117,15 +127,25 @@ def fit_chain(train: DataFrame, preprocessing: Sequence, classifier) -> Pipeline
     return fit_shared(train, preprocessing, {"model": classifier})["model"]
 
 
-#: Partitions that training rows are dealt to. Forests draw rows by partition
-#: and position, so a fixed number gives the same trees on any cluster.
-TRAINING_PARTITIONS = 64
+#: Training rows that one partition is enough for. Beyond it the number of
+#: partitions grows with the power 2/3 of the rows and their size with the power
+#: 1/3: 100,000 rows get 14 partitions, a billion get 6,300 of 160,000 rows.
+PARTITION_ROWS = 2_000
+
+
+def training_partitions(rows: int) -> int:
+    """Partitions for this many training rows, the same on any cluster."""
+    return max(1, round((rows / PARTITION_ROWS) ** (2 / 3)))
 
 
 def _dealt(df: DataFrame) -> DataFrame:
-    """``df`` in ``TRAINING_PARTITIONS`` partitions with rows in a fixed place, by a hash of their values."""
+    """``df`` with every row in a fixed place, by a hash of its values.
+
+    Forests draw rows by partition and position, so the same rows give the same
+    trees however the input was divided.
+    """
     place = F.xxhash64(*df.columns)
-    return df.repartition(TRAINING_PARTITIONS, place).sortWithinPartitions(place)
+    return df.repartition(training_partitions(df.count()), place).sortWithinPartitions(place)
 
 
 def fit_shared(train: DataFrame, preprocessing: Sequence,
@@ -134,15 +154,18 @@ def fit_shared(train: DataFrame, preprocessing: Sequence,
 
     Each returned chain holds the shared fitted stages and its own model.
     Every fit is one or more passes over its input, so the training rows are
-    cached, and so are the prepared rows the classifiers read (memory,
-    spilling to disk); both are released afterwards,
-    and a lost block is recomputed from the deterministic lineage.
+    cached while the preprocessing is fitted, and then only the prepared
+    columns that the classifiers read (memory, spilling to disk). A lost block
+    is recomputed from the deterministic lineage.
     """
     cached = _dealt(train).persist(StorageLevel.MEMORY_AND_DISK)
     prepared = None
     try:
         prep = Pipeline(stages=list(preprocessing)).fit(cached)
-        prepared = prep.transform(cached).persist(StorageLevel.MEMORY_AND_DISK)
+        read = [c for c in ("features", "label", WEIGHT) if c == "features" or c in train.columns]
+        prepared = prep.transform(cached).select(*read).persist(StorageLevel.MEMORY_AND_DISK)
+        prepared.count()
+        cached.unpersist()
         return {name: PipelineModel(stages=[*prep.stages, clf.fit(prepared)])
                 for name, clf in classifiers.items()}
     finally:

@@ -227,7 +227,7 @@ def sampled_experiment(spark: SparkSession, folder: str) -> DataFrame:
     """The smoke job on about 10,000 sampled rows; writes nothing."""
     result = experiments.sampled_experiment(_raw(spark, folder))
     for r in result.importances.collect():
-        log.info("forest feature %d: %s (%.4f)", r["rank"], r["feature"], r["importance"])
+        log.warning("forest feature %d: %s (%.4f)", r["rank"], r["feature"], r["importance"])
     return result.summary
 
 

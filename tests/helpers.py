@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("card_txns", "txn_scores", "epoch_history", "model_importances", "metric_reports",
-          "category_dictionary")
+          "category_dictionary", "score_txns")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:

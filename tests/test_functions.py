@@ -83,3 +83,11 @@ def test_cyclic_hour(spark):
     got = df.orderBy("i").select(F.sin(2 * math.pi * hour / 24).alias("s"), F.cos(2 * math.pi * hour / 24).alias("c")).collect()
     assert got[0]["s"] == pytest.approx(0) and got[0]["c"] == pytest.approx(1)
     assert got[1]["s"] == pytest.approx(1) and got[1]["c"] == pytest.approx(0, abs=1e-12)
+
+
+def test_times_that_no_clock_shows_are_not_read(spark):
+    texts = ["2019-01-01 00:00:60", "2019-01-01 00:00:59\n", "2019-01-01 24:00:00", "2019-02-30 00:00:00", "2019-01-01 00:00:59"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    read = [r[0] for r in df.select(parse_timestamp("t"), "i").orderBy("i").collect()]
+    assert [x is None for x in read] == [True, True, True, True, False]
+    assert df.select(parse_date(F.lit("2019-01-01\n"))).first()[0] is None

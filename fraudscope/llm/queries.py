@@ -10,6 +10,7 @@ from ..sources.tables import read_table
 from . import language, line_cleaning, packing, secret_scan, simhash, token_files, url_filter, word_bpe
 from .encoding import tokenizer_file
 from .inner_product import top_inner_products
+from .main_text import main_text
 from .repeated_windows import remove_repeats
 
 URL_RULES = [
@@ -85,3 +86,9 @@ def pack_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten largest inner products of every hundredth vector with all others."""
     return top_inner_products(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, sf_dir, "pages")
+    return pages.select("page_id", "url", main_text("html").alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -66,14 +66,29 @@ class WordIndex:
             if new.all():
                 break
             reach *= 2
-        before = text[order - 1]  # the letter in front of each suffix, in suffix order
-        places = np.argsort(before, kind="stable")
-        self.keys = before[places] * self.size + places
+        self.before = text[order - 1]  # the letter in front of each suffix, in suffix order
+        places = np.argsort(self.before, kind="stable")
+        self.keys = self.before[places] * self.size + places
 
     def extend(self, letter: np.ndarray | int, at: np.ndarray) -> np.ndarray:
         """Where an end of a suffix interval moves when ``letter`` is put in front."""
         return np.searchsorted(self.keys, letter * self.size + at)
 
+    def fronts(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(interval, letter) for every letter that stands in front of the suffixes of each interval.
+
+        A short interval is read through; for a long one all letters are offered, whether they occur or not.
+        """
+        width = high - low
+        wide = np.flatnonzero(width > 2 * len(self.symbols))
+        width[wide] = 0
+        at = np.repeat(low - np.concatenate([[0], np.cumsum(width)[:-1]]), width) + np.arange(width.sum())
+        seen = np.unique(np.repeat(np.arange(len(low)), width) << 21 | self.before[at])
+        which, letter = seen >> 21, seen & (1 << 21) - 1
+        real = letter > 0
+        return (np.concatenate([which[real], np.repeat(wide, len(self.symbols))]),
+                np.concatenate([letter[real], np.tile(self.symbols, len(wide))]))
+
 
 def near_words(words: list[str], queries: list[str], exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions (query, word) of all pairs one letter apart whose last ``exact`` letters of the query agree.
@@ -97,8 +112,8 @@ def near_words(words: list[str], queries: list[str], exact: np.ndarray) -> tuple
         changed = none
         open_now = clean[:, exact[clean[0]] <= done]
         if open_now.size:
-            q, low, high = np.repeat(open_now, len(index.symbols), axis=1)
-            letter = np.tile(index.symbols, open_now.shape[1])
+            which, letter = index.fronts(open_now[1], open_now[2])
+            q, low, high = open_now[:, which]
             other = np.array([q, index.extend(letter, low), index.extend(letter, high)])
             real = other[1] < other[2]
             other, letter = other[:, real], letter[real]

@@ -7,10 +7,10 @@ then the search goes on to the front and may take one error; the same is done on
 reversed words for the first half. A state of the search is an interval of
 suffix ranks, and all words of a block move through it together.
 
-Words meet by their last two letters, which the exact half contains. A pair of
-letters with many words is divided into blocks, each asked by all words of the
-pair, so no task holds more than about ``BLOCK_WORDS``. No pair of words is built
-that isn't near.
+Words meet by an ending that every exact half contains: of a word with n letters
+the last (n - 1) / 2. An ending with many words is divided into blocks, each asked
+by all words that ask for the ending, so an index holds about ``BLOCK_WORDS``. No
+pair of words is built that isn't near.
 
 Null and empty texts hold no words. Repeated rows count each time. An empty table,
 or one without frequent words, gives no rows.
@@ -137,7 +137,8 @@ def _search_block(rows: pd.DataFrame) -> pd.DataFrame:
     """The near words of a block, summed up for every word that asks: their number and the commonest."""
     reverse = bool(rows["reversed"].iat[0])
     stored = rows[rows["stored"]].sort_values("shown")
-    asking = rows.drop_duplicates("shown")
+    # Words with the same ending follow each other, since they look up the same intervals.
+    asking = rows.drop_duplicates("shown").sort_values("shown", key=lambda shown: shown.str[::-1])
     words, queries = stored["shown"].tolist(), asking["shown"].tolist()
     length = asking["shown"].str.len().to_numpy(np.int64)
     # The halves make up the word: its second one in reading order, its first one in words read backwards.
@@ -161,15 +162,21 @@ def near_word_summary(words: DataFrame) -> DataFrame:
     """
     ways = words.select("word", "n", F.explode(F.array(F.lit(False), F.lit(True))).alias("reversed"))
     shown = ways.withColumn("shown", F.when(F.col("reversed"), F.reverse("word")).otherwise(F.col("word")))
-    keyed = shown.withColumn("ending", F.substring("shown", -2, 2))
-    # At most one row for each pair of letters and direction, whatever the size of the corpus.
-    blocks = keyed.groupBy("reversed", "ending").agg(F.ceil(F.count("*") / BLOCK_WORDS).cast("int").alias("blocks"))
-    asked = keyed.join(F.broadcast(blocks), ["reversed", "ending"]).withColumns({
-        "own": F.pmod(F.xxhash64("word"), "blocks"), "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
+    # A word stands under one ending and asks for those of words with a letter less, as many and a letter more.
+    size, half = F.length("shown"), lambda n: F.floor(n / 2).cast("int")
+    lengths = F.array_distinct(F.array(half(size - 2), half(size - 1), half(size)))
+    keyed = shown.withColumn("letters", F.explode(lengths)).withColumns({
+        "ending": F.right("shown", "letters"), "holds": F.col("letters") == half(size - 1)})
+    # At most one row for each ``BLOCK_WORDS`` words.
+    large = (keyed.where("holds").groupBy("reversed", "ending").agg(F.ceil(F.count("*") / BLOCK_WORDS).cast("int").alias("blocks"))
+             .where("blocks > 1"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    asked = keyed.join(F.broadcast(large), ["reversed", "ending"], "left").withColumns({
+        "own": F.pmod(F.xxhash64("word"), blocks), "block": F.explode(F.sequence(F.lit(0), blocks - 1))})
     shards = max(1, math.ceil(words.count() / BLOCK_WORDS))
     rows = asked.select("reversed", F.pmod(F.xxhash64("ending", "block"), F.lit(shards)).alias("shard"), "word", "n", "shown",
-                        (F.col("own") == F.col("block")).alias("stored"))
-    found = (rows.repartition(2 * shards, "reversed", "shard").groupBy("reversed", "shard")
+                        (F.col("holds") & (F.col("own") == F.col("block"))).alias("stored"))
+    found = (rows.repartition(4 * shards, "reversed", "shard").groupBy("reversed", "shard")
              .applyInPandas(_search_block, "word string, n_near long, near string, near_n long"))
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best")).select(

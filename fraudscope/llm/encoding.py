@@ -65,12 +65,16 @@ def byte_letters() -> dict[int, str]:
 
 
 class TextEncoder:
-    """``ids(text)``: the token ids of a whole text as little-endian unsigned 32-bit integers."""
+    """``ids(text)``: the token ids of a whole text as little-endian unsigned 32-bit integers.
 
-    def __init__(self, tokenizer_json: str, limit: int = 400_000):
+    With ``plain``, the strings of special tokens are text like any other.
+    """
+
+    def __init__(self, tokenizer_json: str, limit: int = 400_000, plain: bool = False):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.encode_special_tokens = plain
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.n_ids = self._tokenizer.get_vocab_size()
@@ -99,20 +103,27 @@ class TextEncoder:
             return self._newline.join([memo[lines[0]], *(self._at_start[x] for x in lines[1:])])
         return self._library(before + part)
 
-    def ids(self, text: str | None) -> bytes:
+    def ids(self, text: str | None, spaced: bool = False) -> bytes:
+        """The ids of ``text``, with a space before it if ``spaced``; none for an empty text."""
         if not text:
             return b""
         first, *rest = text.split(" ")
         try:
-            return self._at_start[first] + b"".join(map(self._after_space.__getitem__, rest))
+            return (self._after_space if spaced else self._at_start)[first] + b"".join(map(self._after_space.__getitem__, rest))
         except _Uneven:
-            return b"".join(map(self._library, _CUT.split(text)))
+            return b"".join(map(self._library, _CUT.split(" " + text if spaced else text)))
+
+    def token_bytes(self) -> list[bytes]:
+        """What each id stands for."""
+        values = {letter: byte for byte, letter in self._letters.items()}
+        tokens = [self._tokenizer.id_to_token(i) or "" for i in range(self.n_ids)]
+        return [bytes(values[x] for x in t) if all(x in values for x in t) else t.encode() for t in tokens]
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(tokenizer_json: str) -> TextEncoder:
+def text_encoder(tokenizer_json: str, plain: bool = False) -> TextEncoder:
     """One encoder for each tokenizer and worker process."""
-    return TextEncoder(tokenizer_json)
+    return TextEncoder(tokenizer_json, plain=plain)
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import language, line_cleaning, packing, secret_scan, simhash, token_files, url_filter, word_bpe
+from . import alignment, language, line_cleaning, packing, secret_scan, simhash, token_files, url_filter, word_bpe
 from .encoding import tokenizer_file
 from .inner_product import top_inner_products
 from .main_text import main_text
@@ -92,3 +92,14 @@ def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, sf_dir, "pages")
     return pages.select("page_id", "url", main_text("html").alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def align_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's tokens by two tokenizers, aligned, and how usual the links between them are."""
+    aligned = alignment.align(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                              tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    path = fresh_dir(spark, "aligned_documents")
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.parquet(path)
+    return alignment.rate_links(spark.read.parquet(path)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

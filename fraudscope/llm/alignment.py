@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ ALIGNED_SCHEMA = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_lin
                   "links array<int>, pairs array<bigint>, pair_docs array<int>")
 
 #: Characters of text whose documents share a list of pairs.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 
 
 class Links(NamedTuple):
@@ -79,6 +80,17 @@ def overlaps(a: np.ndarray, b: np.ndarray, work: int = 1 << 16) -> Links:
         *np.zeros((3, 0), np.int64))
 
 
+class Part(NamedTuple):
+    """What is known of some texts: for each its tokens of A and B, groups and links, and its groups written out;
+    for each link the position of its pair of ids; the distinct pairs, and how many of the texts hold them."""
+
+    counts: np.ndarray
+    groups: list[str]
+    links: np.ndarray
+    pairs: np.ndarray
+    pair_docs: np.ndarray
+
+
 class _Aligner:
     """Both tokenizers, and what their ids stand for."""
 
@@ -95,19 +107,19 @@ class _Aligner:
         self.written = [f"{i}{mark}" for i in range(len(self.a_bytes)) for mark in ",|"] + [
             f"{i}{mark}" for i in range(n) for mark in ",;"]
 
-    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-        """The pair of ids at every link; for each text its tokens of A and B, groups and links; its groups written out."""
-        a_ids, b_ids = [], []
-        for text, b in zip(texts, self.second.encode([t or "" for t in texts], num_threads=1), strict=True):
-            a = np.frombuffer(self.first.ids(text, spaced=True), "<u4").tolist() if text else []
-            if text:
-                whole = b" " + text.encode()
-                if b"".join([self.b_bytes[i] for i in b]) != whole or b"".join([self.a_bytes[i] for i in a]) != whole:
-                    a = []
-            a_ids.append(a)
-            b_ids.append(b if a else [])
-        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a_ids, b_ids))
-        a, b = (np.fromiter((i for ids in x for i in ids), np.int64, n) for x, n in ((a_ids, n_a.sum()), (b_ids, n_b.sum())))
+    def _same(self, table: list[bytes], ids: list[int], text: str) -> bool:
+        return b"".join(map(table.__getitem__, ids)) == b" " + text.encode()
+
+    def align(self, texts: list[str | None]) -> Part:
+        a_ids = [self.first.ids(text, spaced=True) for text in texts]
+        b_ids = self.second.encode([text or "" for text in texts], num_threads=1)
+        for i, text in enumerate(texts):
+            if not text or not self._same(self.b_bytes, b_ids[i], text) or self.first.changes_text and not self._same(
+                    self.a_bytes, np.frombuffer(a_ids[i], "<u4").tolist(), text):
+                a_ids[i], b_ids[i] = b"", []
+        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) // size for x, size in ((a_ids, 4), (b_ids, 1)))
+        a = np.frombuffer(b"".join(a_ids), "<u4").astype(np.int64)
+        b = np.fromiter(chain.from_iterable(b_ids), np.int64, n_b.sum())
         links = overlaps(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
         last = links.common.astype(bool)
         text_of = np.repeat(np.arange(len(texts)), n_a)[links.a]
@@ -121,7 +133,9 @@ class _Aligner:
         marks[np.arange(len(b)) + a_upto[np.cumsum(b_last) - b_last]] = 2 * (len(self.a_bytes) + b) + b_last
         marks, ends = marks.tolist(), np.append(0, np.cumsum(n_a + n_b)).tolist()
         groups = ["".join([self.written[i] for i in marks[s:e]])[:-1] for s, e in zip(ends, ends[1:])]
-        return a[links.a] << 32 | b[links.b], np.array([n_a, n_b, n_groups, n_links]), groups
+        pairs, found = np.unique(a[links.a] << 32 | b[links.b], return_inverse=True)
+        held = np.unique(text_of * len(pairs) + found) % max(1, len(pairs))
+        return Part(np.array([n_a, n_b, n_groups, n_links]), groups, found.astype(np.int32), pairs, np.bincount(held, minlength=len(pairs)))
 
 
 @functools.lru_cache(maxsize=1)
@@ -145,33 +159,34 @@ def align(docs: DataFrame, tokenizer: str, piece_model: str, key: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block = _aligner(first.value, second.value), TaskContext.get().partitionId() << 33
-        rows, chars = [], 0
+        keys, parts, chars = [], [], 0
 
         def finish() -> pa.RecordBatch:
-            """The rows held, as one block."""
-            counts = np.concatenate([r[2] for r in rows], axis=1)
-            pairs, links = np.unique(np.concatenate([r[1] for r in rows]), return_inverse=True)
+            """The parts held, as one block with a common list of pairs."""
+            pairs, places = np.unique(np.concatenate([p.pairs for p in parts]), return_inverse=True)
+            places = np.split(places, np.cumsum([len(p.pairs) for p in parts])[:-1])
+            in_docs = sum(np.bincount(at, p.pair_docs, len(pairs)) for at, p in zip(places, parts, strict=True))
+            counts = np.concatenate([p.counts for p in parts], axis=1)
+            links = np.concatenate([at[p.links] for at, p in zip(places, parts, strict=True)])
             n = counts.shape[1]
-            held = np.unique(np.repeat(np.arange(n), counts[3]) * max(1, len(pairs)) + links) % max(1, len(pairs))
-            in_docs = np.bincount(held, minlength=len(pairs))
-            ends, lists = np.append(0, np.cumsum(counts[3])), [0] + [len(pairs)] * n
-            only_first = pa.array([False] + [True] * (n - 1))
+            lists, only_first = pa.array([0] + [len(pairs)] * n, pa.int32()), pa.array([False] + [True] * (n - 1))
             return pa.RecordBatch.from_arrays([
-                pa.concat_arrays([r[0] for r in rows]), *map(pa.array, counts), pa.array([g for r in rows for g in r[3]], pa.string()),
-                pa.array(np.full(n, block)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(links, pa.int32())),
-                *(pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(x, t), mask=only_first)
-                  for x, t in ((pairs, pa.int64()), (in_docs, pa.int32())))],
+                pa.concat_arrays(keys), *map(pa.array, counts), pa.array(chain.from_iterable(p.groups for p in parts), pa.string()),
+                pa.array(np.full(n, block)),
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts[3])), pa.int32()), pa.array(links, pa.int32())),
+                pa.ListArray.from_arrays(lists, pa.array(pairs, pa.int64()), mask=only_first),
+                pa.ListArray.from_arrays(lists, pa.array(in_docs, pa.int32()), mask=only_first)],
                 names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "block", "links", "pairs", "pair_docs"])
 
         for part in slices(batches):
             texts = part.column(1).to_pylist()
-            pairs, counts, groups = aligner.align(texts)
-            rows.append((part.column(0), pairs, counts, groups))
+            keys.append(part.column(0))
+            parts.append(aligner.align(texts))
             chars += sum(len(t) for t in texts if t)
             if chars >= BLOCK_CHARS:
                 yield finish()
-                rows, chars, block = [], 0, block + 1
-        if rows:
+                keys, parts, chars, block = [], [], 0, block + 1
+        if parts:
             yield finish()
 
     return docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, ALIGNED_SCHEMA)

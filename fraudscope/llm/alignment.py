@@ -34,7 +34,7 @@ ALIGNED_SCHEMA = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_lin
                   "links array<int>, pairs array<bigint>, pair_docs array<int>")
 
 #: Characters of text whose documents share a list of pairs.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 
 
 class Links(NamedTuple):
@@ -97,7 +97,7 @@ class _Aligner:
     def __init__(self, tokenizer_json: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.first, self.second = text_encoder(tokenizer_json, plain=True), SentencePieceProcessor(model_proto=piece_model)
+        self.first, self.second = text_encoder(tokenizer_json, plain=True, limit=200_000), SentencePieceProcessor(model_proto=piece_model)
         n = self.second.get_piece_size()
         self.a_bytes = self.first.token_bytes()
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
@@ -178,7 +178,7 @@ def align(docs: DataFrame, tokenizer: str, piece_model: str, key: str = "doc_id"
                 pa.ListArray.from_arrays(lists, pa.array(in_docs, pa.int32()), mask=only_first)],
                 names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "block", "links", "pairs", "pair_docs"])
 
-        for part in slices(batches):
+        for part in slices(batches, 64):
             texts = part.column(1).to_pylist()
             keys.append(part.column(0))
             parts.append(aligner.align(texts))

@@ -122,9 +122,9 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(tokenizer_json: str, plain: bool = False) -> TextEncoder:
+def text_encoder(tokenizer_json: str, plain: bool = False, limit: int = 400_000) -> TextEncoder:
     """One encoder for each tokenizer and worker process."""
-    return TextEncoder(tokenizer_json, plain=plain)
+    return TextEncoder(tokenizer_json, limit, plain)
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:

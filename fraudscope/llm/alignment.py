@@ -85,44 +85,64 @@ class Part(NamedTuple):
     for each link the position of its pair of ids; the distinct pairs, and how many of the texts hold them."""
 
     counts: np.ndarray
-    groups: list[str]
+    groups: pa.StringArray
     links: np.ndarray
     pairs: np.ndarray
     pair_docs: np.ndarray
 
 
+class _Vocabulary:
+    """The bytes of all tokens in one array, so that many ids are spelled out at once."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[ids]
+        return self.bytes[np.repeat(self.starts[ids] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
 class _Aligner:
     """Both tokenizers, and what their ids stand for."""
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.first, self.second = text_encoder(tokenizer_json, plain=True, limit=200_000), SentencePieceProcessor(model_proto=piece_model)
+        self.first, self.second = text_encoder(tokenizer_json, plain=True), SentencePieceProcessor(model_proto=piece_model)
         n = self.second.get_piece_size()
-        self.a_bytes = self.first.token_bytes()
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(map(self.second.id_to_piece, range(n)))]
-        self.a_sizes, self.b_sizes = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.a_bytes, self.b_bytes))
+        a_bytes = self.first.token_bytes()
+        b_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
+                   for i, p in enumerate(map(self.second.id_to_piece, range(n)))]
+        self.a, self.b, self.n_a = _Vocabulary(a_bytes), _Vocabulary(b_bytes), len(a_bytes)
         # An id as it is written in a list of groups: inside the group, and at its end.
-        self.written = [f"{i}{mark}" for i in range(len(self.a_bytes)) for mark in ",|"] + [
-            f"{i}{mark}" for i in range(n) for mark in ",;"]
-
-    def _same(self, table: list[bytes], ids: list[int], text: str) -> bool:
-        return b"".join(map(table.__getitem__, ids)) == b" " + text.encode()
+        self.written = _Vocabulary([f"{i}{mark}".encode() for ids, marks in ((self.n_a, ",|"), (n, ",;"))
+                                    for i in range(ids) for mark in marks])
 
     def align(self, texts: list[str | None]) -> Part:
         a_ids = [self.first.ids(text, spaced=True) for text in texts]
         b_ids = self.second.encode([text or "" for text in texts], num_threads=1)
-        for i, text in enumerate(texts):
-            if not text or not self._same(self.b_bytes, b_ids[i], text) or self.first.changes_text and not self._same(
-                    self.a_bytes, np.frombuffer(a_ids[i], "<u4").tolist(), text):
-                a_ids[i], b_ids[i] = b"", []
-        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) // size for x, size in ((a_ids, 4), (b_ids, 1)))
-        a = np.frombuffer(b"".join(a_ids), "<u4").astype(np.int64)
-        b = np.fromiter(chain.from_iterable(b_ids), np.int64, n_b.sum())
-        links = overlaps(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
+        a, b = np.frombuffer(b"".join(a_ids), "<u4").astype(np.int64), np.fromiter(chain.from_iterable(b_ids), np.int64)
+        every = np.arange(len(texts))
+        a_text, b_text = (np.repeat(every, np.fromiter(map(len, x), np.int64) // size) for x, size in ((a_ids, 4), (b_ids, 1)))
+        # Only texts that both tokenizers give back keep their tokens: first by size, then byte by byte.
+        whole = [b" " + text.encode() if text else b"" for text in texts]
+        size = np.fromiter(map(len, whole), np.int64)
+        same = (size > 0) & (np.bincount(a_text, self.a.sizes[a], len(texts)) == size) & (
+            np.bincount(b_text, self.b.sizes[b], len(texts)) == size)
+        a, b = a[same[a_text]], b[same[b_text]]
+        given, given_text = np.frombuffer(b"".join([w for w, s in zip(whole, same) if s]), np.uint8), np.repeat(every, size * same)
+        changed = given_text[(self.a.spell(a) != given) | (self.b.spell(b) != given)]
+        if len(changed):
+            a_text, b_text = a_text[same[a_text]], b_text[same[b_text]]
+            same[changed] = False
+            a, b = a[same[a_text]], b[same[b_text]]
+        a_text, b_text = a_text[same[a_text]], b_text[same[b_text]]
+        n_a, n_b = np.bincount(a_text, minlength=len(texts)), np.bincount(b_text, minlength=len(texts))
+        links = overlaps(np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b]))
         last = links.common.astype(bool)
-        text_of = np.repeat(np.arange(len(texts)), n_a)[links.a]
+        text_of = a_text[links.a]
         n_links, n_groups = np.bincount(text_of, minlength=len(texts)), np.bincount(text_of[last], minlength=len(texts))
         # Each group is written as its ids of A and then those of B.
         a_last, b_last = np.zeros(len(a), bool), np.zeros(len(b), bool)
@@ -130,9 +150,12 @@ class _Aligner:
         a_upto, b_upto = np.flatnonzero(a_last) + 1, np.append(0, np.flatnonzero(b_last) + 1)
         marks = np.empty(len(a) + len(b), np.int64)
         marks[np.arange(len(a)) + b_upto[np.cumsum(a_last) - a_last]] = 2 * a + a_last
-        marks[np.arange(len(b)) + a_upto[np.cumsum(b_last) - b_last]] = 2 * (len(self.a_bytes) + b) + b_last
-        marks, ends = marks.tolist(), np.append(0, np.cumsum(n_a + n_b)).tolist()
-        groups = ["".join([self.written[i] for i in marks[s:e]])[:-1] for s, e in zip(ends, ends[1:])]
+        marks[np.arange(len(b)) + a_upto[np.cumsum(b_last) - b_last]] = 2 * (self.n_a + b) + b_last
+        ends = np.append(0, np.cumsum(self.written.sizes[marks]))[np.append(0, np.cumsum(n_a + n_b))]
+        filled = np.diff(ends) > 0
+        written = np.delete(self.written.spell(marks), ends[1:][filled] - 1)  # nothing follows a text's last group
+        ends -= np.append(0, np.cumsum(filled))
+        groups = pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(written))
         pairs, found = np.unique(a[links.a] << 32 | b[links.b], return_inverse=True)
         held = np.unique(text_of * len(pairs) + found) % max(1, len(pairs))
         return Part(np.array([n_a, n_b, n_groups, n_links]), groups, found.astype(np.int32), pairs, np.bincount(held, minlength=len(pairs)))
@@ -171,7 +194,7 @@ def align(docs: DataFrame, tokenizer: str, piece_model: str, key: str = "doc_id"
             n = counts.shape[1]
             lists, only_first = pa.array([0] + [len(pairs)] * n, pa.int32()), pa.array([False] + [True] * (n - 1))
             return pa.RecordBatch.from_arrays([
-                pa.concat_arrays(keys), *map(pa.array, counts), pa.array(chain.from_iterable(p.groups for p in parts), pa.string()),
+                pa.concat_arrays(keys), *map(pa.array, counts), pa.concat_arrays([p.groups for p in parts]),
                 pa.array(np.full(n, block)),
                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts[3])), pa.int32()), pa.array(links, pa.int32())),
                 pa.ListArray.from_arrays(lists, pa.array(pairs, pa.int64()), mask=only_first),

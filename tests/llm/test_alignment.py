@@ -58,7 +58,7 @@ def test_texts_match_a_plain_comparison(spark, tmp_path, monkeypatch):
     rng = random.Random(3)
     parts = ["river", "Straße", "naïve", "don't", "  ", "\n", "12345", "<|endoftext|>", "😀", "tokenization", "a" * 30, "</s>", "x\t", "été,", "漢字"]
     texts = {i: " ".join(rng.choices(parts, k=rng.randint(1, 25))) for i in range(60)}
-    texts |= {60: None, 61: "", 62: "with ▁ inside", 63: texts[0], 64: " led by a space", 65: "\x00"}
+    texts |= {60: None, 61: "", 62: "with ▁ inside", 66: "with▁size", 63: texts[0], 64: " led by a space", 65: "\x00"}
     monkeypatch.setattr(alignment, "BLOCK_CHARS", 10**9)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
     path = f"{tmp_path}/aligned"

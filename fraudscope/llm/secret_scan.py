@@ -1,13 +1,16 @@
 """Secrets in text: fixed patterns, and strings that a primed compressor finds new.
 
 Three patterns catch assigned passwords and keys, cloud access keys and long hex
-strings. Beyond them, a long string that stands near a word such as "key" or
+strings. Beyond them, every long string within reach of a word such as "key" or
 "bearer" is weighed by zstandard, primed with a dictionary of identifiers and
 the text around the string, in which other copies of it are blanked. Names,
 paths and strings with a pattern cost few bytes there; one that costs nearly as
-much as a random string of its letters and length is reported at all its places.
+much as a random string of its letters and length is reported at all its places,
+also those far from such a word.
 
 Null and empty texts have no secrets. Offsets count code points, ends excluded.
+Every row is scanned by itself, so repeated rows have the same spans, and an empty
+table gives no rows.
 """
 
 from __future__ import annotations
@@ -31,9 +34,13 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_SENSITIVE = re.compile(r"(?:secret|token|key|passw|credential|bearer|auth|private|signature)[^\n]{0,40}?"
-                        r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{20,})", re.IGNORECASE | re.ASCII)
-_SENSITIVE_WORDS = ("secret", "token", "key", "passw", "credential", "bearer", "auth", "private", "signature")
+_SENSITIVE = re.compile("secret|token|key|passw|credential|bearer|auth|private|signature", re.IGNORECASE | re.ASCII)
+#: A long string, with further parts that dots join to it.
+_LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}(?:\.[A-Za-z0-9+/_=-]{10,})*", re.ASCII)
+#: Words and numbers joined by marks, as names and paths are; a secret mixes letters and digits without such order.
+_NAME = re.compile(r"(?:[+/_=.-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?![A-Za-z0-9]))+[+/_=.-]*")
+#: Characters between a sensitive word and the end of its reach, across lines and other strings.
+REACH = 100
 #: Names that code and settings are made of.
 IDENTIFIERS = (b"configuration connection_string database_url environment production development authorization "
                b"authentication application/json content-type https://www.example.com/index.html username hostname "
@@ -77,14 +84,21 @@ def find_secrets(text: str | None, min_novelty: float = 0.75, surroundings: int
     if "AKIA" in text:
         found += [Span(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [Span(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    if any(w in lower for w in _SENSITIVE_WORDS):
-        for m in _SENSITIVE.finditer(text):
-            a, b = m.span(1)
-            known = any(s.start < b and a < s.end for s in found)
-            # A secret mixes letters and digits; a word, a number or a ruled line does not.
-            mixed = re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1])
-            if mixed and not known and novelty(m[1], _around(text, a, b, surroundings)) >= min_novelty:
-                found.append(Span(a, 3, b))
+    taken, values = bytearray(len(text)), set()
+    for span in found:
+        taken[span.start:span.end] = b"\1" * (span.end - span.start)
+    if _SENSITIVE.search(text):
+        for m in _LONG.finditer(text):
+            a, b = m.span()
+            mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
+            if (mixed and not _NAME.fullmatch(m[0]) and m[0] not in values and taken.find(1, a, b) < 0 and _SENSITIVE.search(text, max(0, a - REACH), a)
+                    and novelty(m[0], _around(text, a, b, surroundings)) >= min_novelty):
+                values.add(m[0])
+    for value in sorted(values, key=len, reverse=True):
+        for m in re.finditer(re.escape(value), text):
+            if taken.find(1, *m.span()) < 0:
+                found.append(Span(m.start(), 3, m.end()))
+                taken[m.start():m.end()] = b"\1" * len(value)
     return sorted(found)
 
 

@@ -236,6 +236,58 @@ def test_repeated_and_hex_secrets():
     assert secret_scan.find_secrets("key " + "item-0001-" * 12 + "x") == []
 
 
+def test_secrets_that_are_easily_missed():
+    rng = random.Random(11)
+    key = "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=36))  # made up
+    parts = ".".join("".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=k)) for k in (24, 40, 43))
+    for text in (f"bearer {key} " + "and so on, line by line. " * 40 + f"It reads {key} again.",
+                 f"secret for service-account-production-europe: {key}", f'"signing key":\n        "{key}"', f"Bearer {parts}"):
+        left = secret_scan.redact(text, secret_scan.find_secrets(text))
+        assert key not in left and not any(p in left for p in parts.split(".")), left
+    plain = "The secret is in configuration-of-the-database-2024 and its documentation/page/number/12."
+    assert secret_scan.find_secrets(plain) == []
+
+
+def test_secret_patterns_match_a_plain_search():
+    """Texts of random pieces, searched letter by letter."""
+    rng = random.Random(12)
+    pieces = ["password", "PassWord", "api_key", "apikey", "token", '"', "'", " ", "  ", ":", "=", "AKIA", "A1B2C3D4", "0af9c2", "é", "\n", "x", "/+_.", "hunter"]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+
+    def run(text: str, at: int, allowed: str) -> int:
+        while at < len(text) and text[at] in allowed:
+            at += 1
+        return at
+
+    def assigned(text: str, at: int) -> tuple[int, int] | None:
+        for word in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at:at + len(word)].lower() == word and text[at:at + len(word)].isascii():
+                i = at + len(word)
+                i += text[i:i + 1] in ("'", '"') and i < len(text)
+                i = run(text, i, " ")
+                if text[i:i + 1] not in (":", "=") or i >= len(text):
+                    return None
+                i = run(text, i + 1, " ")
+                i += text[i:i + 1] in ("'", '"') and i < len(text)
+                end = run(text, i, letters + "+/_.=-")
+                return (end, end - i) if end > i else None
+        return None
+
+    for _ in range(400):
+        text, want, at = "".join(rng.choices(pieces, k=rng.randint(1, 40))), [], {"assign": 0, "access": 0, "hex": 0}
+        for i in range(len(text)):
+            if i >= at["assign"] and (hit := assigned(text, i)):
+                at["assign"] = hit[0]
+                want += [(i, 0, hit[0])] if hit[1] >= 6 else []
+            if i >= at["access"] and text.startswith("AKIA", i) and (end := run(text, i + 4, letters[:26] + letters[52:])) > i + 4:
+                at["access"] = end
+                want += [(i, 1, end)] if end - i >= 20 else []
+            if i >= at["hex"] and (end := run(text, i, "0123456789abcdef")) > i:
+                at["hex"] = end
+                want += [(i, 2, end)] if end - i >= 24 else []
+        assert [tuple(s) for s in secret_scan.find_secrets(text) if s.kind < 3] == sorted(want), text
+
+
 def test_languages_on_texts_held_out(spark, small_dir, empty):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     held = F.col("doc_id") % 4 == 0

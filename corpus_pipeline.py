@@ -21,44 +21,49 @@ from fraudscope.session import fresh_dir
 from fraudscope.sources.tables import read_table
 
 
-def _with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """``columns`` of the rows, with another text and its length."""
-    return rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*columns)
+def _narrow(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, rest): all other columns travel in ``rest``, so their names can't clash with those that a stage adds."""
+    held = [F.col(_quoted(c)).alias(f"c{i}") for i, c in enumerate(docs.columns)]
+    return docs.select("doc_id", "text", F.struct(*held).alias("rest"))
 
 
-def _others(docs: DataFrame) -> list[str]:
-    """The columns that a change of the text leaves as they are."""
-    return [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+def _widen(rows: DataFrame, docs: DataFrame, text: Column | None = None) -> DataFrame:
+    """The rows with the columns of ``docs`` again; a new text brings its length."""
+    new = {} if text is None else {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return rows.select(*[new.get(c, F.col(f"rest.c{i}")).alias(c) for i, c in enumerate(docs.columns)])
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def clean_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and failing lines from the others."""
-    cleaned = line_cleaning.clean_lines(docs).where("kept")
-    return cleaned.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")}).select(*docs.columns)
+    return _widen(line_cleaning.clean_lines(_narrow(docs)).where("kept"), docs, F.col("clean_text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the smallest id; a null id comes last."""
     # Ids can be null or stand in several rows, so the rows are numbered, and stored to keep their numbers.
-    numbered, path = docs.withColumn("row_no", F.monotonically_increasing_id()), fresh_dir(spark, "numbered_documents")
+    numbered, path = _narrow(docs).withColumn("row_no", F.monotonically_increasing_id()), fresh_dir(spark, "numbered_documents")
     numbered.write.parquet(path)
     rows = spark.read.schema(numbered.schema).parquet(path)
     groups = simhash.near_duplicate_groups(rows, key="row_no").select(F.col("doc_id").alias("row_no"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_no")
     first = (groups.join(rows.select("row_no", "doc_id"), "row_no").groupBy("component_id").agg(F.min(order).alias("first"))
              .select("first.row_no"))
-    return rows.join(first, "row_no", "left_semi").select(*docs.columns)
+    return _widen(rows.join(first, "row_no", "left_semi"), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occurred earlier; documents of which nothing is left go."""
-    kept = remove_repeats(docs, carried=_others(docs)).where("kept_text <> ''")
-    return _with_text(kept, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")), docs.columns)
+    kept = remove_repeats(_narrow(docs), carried=["rest"]).where("kept_text <> ''")
+    return _widen(kept, docs, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mark."""
-    return _with_text(secret_scan.scan_secrets(docs, carried=_others(docs)), F.col("redacted"), docs.columns)
+    return _widen(secret_scan.scan_secrets(_narrow(docs), carried=["rest"]), docs, F.col("redacted"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -133,7 +133,10 @@ class _Aligner:
             np.bincount(b_text, self.b.sizes[b], len(texts)) == size)
         a, b = a[same[a_text]], b[same[b_text]]
         given, given_text = np.frombuffer(b"".join([w for w, s in zip(whole, same) if s]), np.uint8), np.repeat(every, size * same)
-        changed = given_text[(self.a.spell(a) != given) | (self.b.spell(b) != given)]
+        differs = self.b.spell(b) != given
+        if not self.first.gives_back_bytes:
+            differs |= self.a.spell(a) != given
+        changed = given_text[differs]
         if len(changed):
             a_text, b_text = a_text[same[a_text]], b_text[same[b_text]]
             same[changed] = False
@@ -157,8 +160,9 @@ class _Aligner:
         ends -= np.append(0, np.cumsum(filled))
         groups = pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(written))
         pairs, found = np.unique(a[links.a] << 32 | b[links.b], return_inverse=True)
-        held = np.unique(text_of * len(pairs) + found) % max(1, len(pairs))
-        return Part(np.array([n_a, n_b, n_groups, n_links]), groups, found.astype(np.int32), pairs, np.bincount(held, minlength=len(pairs)))
+        held = np.zeros((len(texts), len(pairs)), bool)
+        held[text_of, found] = True
+        return Part(np.array([n_a, n_b, n_groups, n_links]), groups, found.astype(np.int32), pairs, held.sum(axis=0))
 
 
 @functools.lru_cache(maxsize=1)

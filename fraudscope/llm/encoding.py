@@ -75,6 +75,7 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = plain
+        self.gives_back_bytes = self._tokenizer.normalizer is None
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.n_ids = self._tokenizer.get_vocab_size()

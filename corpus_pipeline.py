@@ -23,13 +23,15 @@ from fraudscope.sources.tables import read_table
 
 def _narrow(docs: DataFrame) -> DataFrame:
     """(doc_id, text, rest): all other columns travel in ``rest``, so their names can't clash with those that a stage adds."""
-    held = [F.col(_quoted(c)).alias(f"c{i}") for i, c in enumerate(docs.columns)]
-    return docs.select("doc_id", "text", F.struct(*held).alias("rest"))
+    held = [F.col(_quoted(c)).alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*held or [F.lit(0).alias("none")]).alias("rest"))
 
 
 def _widen(rows: DataFrame, docs: DataFrame, text: Column | None = None) -> DataFrame:
     """The rows with the columns of ``docs`` again; a new text brings its length."""
-    new = {} if text is None else {"text": text, "n_chars": F.length(text).cast("bigint")}
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if text is not None:
+        new |= {"text": text, "n_chars": F.length(text).cast("bigint")}
     return rows.select(*[new.get(c, F.col(f"rest.c{i}")).alias(c) for i, c in enumerate(docs.columns)])
 
 

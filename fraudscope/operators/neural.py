@@ -4,7 +4,7 @@ MLlib's perceptron has no row weights, dropout or validation, so the
 networks are trained here by iterative parameter averaging (McDonald, Hall
 and Mann 2010; McMahan et al. 2017):
 
-* training rows are hashed into shards of bounded size and cached;
+* training rows are hashed into a fixed number of shards, the same for a table of any size, and cached;
 * every epoch the current weights and Adam moments are broadcast, each shard
   runs mini-batch Adam over its own rows in one ``mapInPandas`` task, and the
   shards' parameters are averaged by a Spark aggregate weighted by shard size;
@@ -12,7 +12,8 @@ and Mann 2010; McMahan et al. 2017):
   pandas UDF), and the metrics are Spark aggregates; the validation PR area
   drives early stopping, which keeps the best epoch's weights.
 
-With one shard this is plain mini-batch Adam. The NumPy code below is the
+The shards share a mini-batch, so an epoch has as many steps as on one machine. A
+task reads its shard in chunks and never holds it whole. The NumPy code below is the
 per-task helper; Spark partitions, shuffles and aggregates the work.
 """
 
@@ -187,7 +188,7 @@ class NetworkSpec:
     lr: float = 1e-3
     patience: int = 3
     seed: int = 42
-    shard_rows: int = 500_000
+    shards: int = 8
 
 
 HISTORY_SCHEMA = StructType([StructField("model", StringType()), StructField("epoch", IntegerType())] + [
@@ -208,25 +209,38 @@ class TrainedNetwork:
                             weights=self.weights.tolist())
 
 
+#: Mini-batches that a task draws from rows held at once.
+CHUNK_BATCHES = 64
+
+
 def _shard_step(inputs: int, spec: NetworkSpec, state_bc, epoch: int, weights: tuple[float, float]):
-    hidden, dropout, batch, lr = list(spec.hidden), spec.dropout, spec.batch, spec.lr
+    hidden, dropout, batch, lr = list(spec.hidden), spec.dropout, max(1, spec.batch // spec.shards), spec.lr
     w0, w1 = weights
     seed = spec.seed
 
     def run(batches):
         from pyspark import TaskContext
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
-        y = pdf["y"].to_numpy(dtype=np.float64)
-        sw = np.where(y == 1, w1, w0)
         flat, m, v, t = state_bc.value
-        shard = TaskContext.get().partitionId()
-        flat, m, v, t2 = adam_epoch(flat.copy(), m.copy(), v.copy(), t, x, y, sw, hidden, dropout,
-                                    batch, lr, seed * 1_000_003 + epoch * 7919 + shard)
-        n = float(len(y))
+        shard, n, held = TaskContext.get().partitionId(), 0, []
+
+        def learn(frames, state):
+            pdf = pd.concat(frames, ignore_index=True)
+            y = pdf["y"].to_numpy(dtype=np.float64)
+            return adam_epoch(*state, np.stack(pdf["x"].to_numpy()).astype(np.float64), y, np.where(y == 1, w1, w0), hidden,
+                              dropout, batch, lr, [seed, epoch, shard, n])
+
+        state = flat.copy(), m.copy(), v.copy(), t
+        for frame in batches:
+            held.append(frame)
+            if sum(map(len, held)) >= CHUNK_BATCHES * batch:
+                state = learn(held, state)
+                n, held = n + sum(map(len, held)), []
+        if sum(map(len, held)):
+            state = learn(held, state)
+            n += sum(map(len, held))
+        if not n:
+            return
+        flat, m, v, t2 = state
         k = flat.size
         slots = np.concatenate([np.arange(3 * k), [-1, -2]]).astype(np.int64)
         values = np.concatenate([flat * n, m * n, v * n, [n, t2 * n]])
@@ -285,8 +299,8 @@ def train_network(rows: DataFrame, spec: NetworkSpec, weights: tuple[float, floa
     n_train = train.count()
     if n_train == 0:
         raise ValueError("no training rows")
-    shards = max(1, math.ceil(n_train / spec.shard_rows))
-    sharded = train.repartition(shards, F.xxhash64(F.lit(f"shard:{spec.seed}"), F.col(key))).persist()
+    place = F.xxhash64(F.lit(f"shard:{spec.seed}"), F.col(key))
+    sharded = train.repartition(spec.shards, place).sortWithinPartitions(place).persist()
     held = base.filter(F.col("split").isin("train", "validation")).persist()
     inputs = len(held.select("x").first()["x"])
     k = param_count(inputs, spec.hidden)

@@ -225,10 +225,10 @@ def glm_forest_experiment(raw: DataFrame, out: str | None = None, seed: int = 42
 
 
 def network_specs(epochs: int = 20, batch: int = 4096, lr: float = 1e-3, seed: int = 42,
-                  shard_rows: int = 500_000) -> list[NetworkSpec]:
+                  shards: int = 8) -> list[NetworkSpec]:
     """The logistic unit and the 128-64 network with 0.2 dropout."""
-    return [NetworkSpec("net_logistic", (), 0.0, epochs, batch, lr, 3, seed, shard_rows),
-            NetworkSpec("net_mlp", (128, 64), 0.2, epochs, batch, lr, 3, seed, shard_rows)]
+    return [NetworkSpec("net_logistic", (), 0.0, epochs, batch, lr, 3, seed, shards),
+            NetworkSpec("net_mlp", (128, 64), 0.2, epochs, batch, lr, 3, seed, shards)]
 
 
 def prepare_network_rows(raw: DataFrame, seed: int = 42, fill_missing: bool = True):
@@ -244,7 +244,7 @@ def prepare_network_rows(raw: DataFrame, seed: int = 42, fill_missing: bool = Tr
 
 
 def neural_experiment(raw: DataFrame, out: str | None = None, seed: int = 42, epochs: int = 20,
-                      batch: int = 4096, lr: float = 1e-3, shard_rows: int = 500_000,
+                      batch: int = 4096, lr: float = 1e-3, shards: int = 8,
                       run_id: int = 0) -> ExperimentResult:
     """The network job: a logistic unit and a 128-64 MLP with early stopping.
 
@@ -261,7 +261,7 @@ def neural_experiment(raw: DataFrame, out: str | None = None, seed: int = 42, ep
     try:
         weights = balanced_weights(rows.filter(F.col("split") == "train"))
         nets = [train_network(rows, spec, weights, label="label") for spec in
-                network_specs(epochs, batch, lr, seed, shard_rows)]
+                network_specs(epochs, batch, lr, seed, shards)]
         test = rows.filter(F.col("split") == "test")
         parts = [score_network(n, test).select(F.lit(n.spec.name).alias("model"), "label",
                                                F.col("probability").cast("double").alias("probability"))

@@ -1,38 +1,32 @@
 """Category encoders, feature assembly and scalers.
 
 The encoders and scalers are ``pyspark.ml`` stages, so a fitted chain saves
-and loads as one ``PipelineModel`` together with its classifier. Fitted state
-(vocabularies, means, deviations) is model-sized and is the only thing that
-reaches the driver.
+and loads as one ``PipelineModel`` together with its classifier. A fitted
+vocabulary is a stored table that is joined to the rows, so it may have any
+size; only means and deviations reach the driver.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.ml.feature import StandardScaler, StringIndexerModel, VectorAssembler
+from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter,
+                             MLReadable, MLReader, MLWritable, MLWriter)
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import fill_category
-from ..spec import CATEGORICAL, FEATURES, MISSING_TOKEN
+from ..session import fresh_dir
+from ..spec import CATEGORICAL, FEATURES
+from .ordered import rank_rows
 
-# Vocabularies up to this size are applied as a literal map inside the
-# projection (no join); larger ones are joined.
-MAP_LOOKUP_LIMIT = 10_000
-
-# A fitted vocabulary is model state held by the driver; fits stop with an
-# error beyond this many (column, value) entries instead of pulling an
-# unbounded table. Past it, keep the dictionary as a table
-# (``build_dictionary`` + ``apply_dictionary``).
-VOCABULARY_LIMIT = 1_000_000
+VOCABULARY_SCHEMA = "value string, idx int, column_name string"
 
 
 # ---- vocabularies ----------------------------------------------------------
@@ -51,71 +45,106 @@ def build_dictionary(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFr
     """Number each column's distinct values from 0 in code-point order.
 
     Spark compares strings by UTF-8 bytes, which is code-point order, so the
-    missing token sorts after capitals and before lower-case letters. The
-    window runs over one column's vocabulary, not over rows.
+    missing token sorts after capitals and before lower-case letters. A large
+    vocabulary is numbered in slices, by many tasks.
     """
-    w = Window.partitionBy("column_name").orderBy("value")
-    return distinct_categories(df, cols).withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    return _numbered(distinct_categories(df, cols), ["value"])
+
+
+def _numbered(vocabulary: DataFrame, order: Sequence[str]) -> DataFrame:
+    """(column_name, value, idx): positions from 0 within each column."""
+    ranked = rank_rows(vocabulary, ["column_name"], order, "_rank")
+    return ranked.select("column_name", "value", (F.col("_rank") - 1).cast("int").alias("idx"))
+
+
+def _look_up(df: DataFrame, vocabulary: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Add ``_index_<column>``: each value's index in a vocabulary, null where it has none.
+
+    One left join per column. Spark broadcasts a vocabulary whose stored size is
+    small and joins a larger one by a shuffle.
+    """
+    for c, value in values.items():
+        side = (vocabulary.filter(F.col("column_name") == c)
+                .select(F.col("value").alias(f"_value_{c}"), F.col("idx").alias(f"_index_{c}")))
+        df = df.withColumn(f"_value_{c}", value).join(side, f"_value_{c}", "left").drop(f"_value_{c}")
+    return df
 
 
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, cols: Sequence[str] = CATEGORICAL,
-                     unseen: int = -1, keep: Sequence[str] = ("trans_num",),
-                     broadcast_limit: int = MAP_LOOKUP_LIMIT) -> DataFrame:
+                     unseen: int = -1, keep: Sequence[str] = ("trans_num",)) -> DataFrame:
     """Replace each category by its index in a saved (column_name, value, idx) table.
 
     Missing values look up the missing token; values the dictionary lacks get
-    ``unseen``. Each column is one left join against that column's entries,
-    broadcast when the dictionary is small enough (its size is counted first).
+    ``unseen``.
     """
-    size = dictionary.count()
-    out = df.select(*keep, *[fill_category(c).alias(f"_v_{c}") for c in cols])
-    for c in cols:
-        side = (dictionary.filter(F.col("column_name") == c)
-                .select(F.col("value").alias(f"_v_{c}"), F.col("idx").cast("int").alias(f"{c}_idx")))
-        if size <= broadcast_limit:
-            side = F.broadcast(side)
-        out = out.join(side, f"_v_{c}", "left")
-    return out.select(*keep, *[F.coalesce(F.col(f"{c}_idx"), F.lit(unseen)).alias(f"{c}_idx") for c in cols])
+    found = _look_up(df.select(*keep, *[c for c in cols if c not in keep]), dictionary,
+                     {c: fill_category(c) for c in cols})
+    return found.select(*keep, *[F.coalesce(F.col(f"_index_{c}").cast("int"), F.lit(unseen)).alias(f"{c}_idx")
+                                 for c in cols])
 
 
-class DictionaryEncoderModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Applies alphabetical vocabularies; unseen values get ``unseen``."""
+class _VocabularyWriter(MLWriter):
+    def __init__(self, model: VocabularyModel):
+        super().__init__()
+        self.model = model
 
-    mapping = Param(Params._dummy(), "mapping", "JSON {column: {value: index}}",
-                    typeConverter=TypeConverters.toString)
-    unseen = Param(Params._dummy(), "unseen", "index for values not in the vocabulary",
-                   typeConverter=TypeConverters.toInt)
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
+        _write_vocabulary(self.model.vocabulary, f"{path}/vocabulary")
+
+
+class _VocabularyReader(MLReader):
+    def load(self, path: str) -> VocabularyModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        # A copy of its own: the folder may be replaced by a newer model while this one is in use.
+        stored = self.sparkSession.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
+        model = VocabularyModel(_stored(stored))
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model
 
-    @keyword_only
-    def __init__(self, inputCols=None, outputCols=None, mapping=None, unseen=-1):
-        super().__init__()
-        self._setDefault(unseen=-1, mapping="{}")
-        self._set(**self._input_kwargs)
 
-    def vocabulary(self) -> dict[str, dict[str, int]]:
-        return json.loads(self.getOrDefault(self.mapping))
+def _write_vocabulary(vocabulary: DataFrame, path: str) -> None:
+    vocabulary.hint("rebalance", "column_name").write.partitionBy("column_name").parquet(path)
 
-    def _lookup(self, df: DataFrame, col: str, vocab: dict[str, int]) -> tuple[DataFrame, Column]:
-        value = fill_category(col)
-        if len(vocab) <= MAP_LOOKUP_LIMIT:
-            m = F.create_map(*[x for k, v in sorted(vocab.items()) for x in (F.lit(k), F.lit(v))]) \
-                if vocab else F.create_map().cast("map<string,int>")
-            return df, F.try_element_at(m, value)
-        spark = df.sparkSession
-        side = spark.createDataFrame(sorted(vocab.items()), f"_value_{col} string, _index_{col} int")
-        joined = df.withColumn(f"_value_{col}", value).join(side, f"_value_{col}", "left")
-        return joined.drop(f"_value_{col}"), F.col(f"_index_{col}")
+
+def _stored(vocabulary: DataFrame) -> DataFrame:
+    """The vocabulary written to the shared folder and read back, so that its size is known."""
+    spark = vocabulary.sparkSession
+    path = fresh_dir(spark, "vocabulary")
+    _write_vocabulary(vocabulary, path)
+    return spark.read.schema(VOCABULARY_SCHEMA).parquet(path)
+
+
+class VocabularyModel(Model, HasInputCols, HasOutputCols, MLReadable, MLWritable):
+    """Replaces categories by their indexes in a fitted vocabulary table.
+
+    Saved with its table, which is never held by the driver.
+    """
+
+    unseen = Param(Params._dummy(), "unseen", "each column's index for values not in the vocabulary",
+                   typeConverter=TypeConverters.toListFloat)
+    fillMissing = Param(Params._dummy(), "fillMissing", "look up the missing token in place of null",
+                        typeConverter=TypeConverters.toBoolean)
+
+    def __init__(self, vocabulary: DataFrame):
+        super().__init__()
+        self.vocabulary = vocabulary
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        vocab = self.vocabulary()
-        unseen = self.getOrDefault(self.unseen)
-        out = df
-        new = {}
-        for src, dst in zip(self.getInputCols(), self.getOutputCols()):
-            out, idx = self._lookup(out, src, vocab.get(src, {}))
-            new[dst] = F.coalesce(idx, F.lit(unseen)).cast("int")
-        out = out.withColumns(new)
-        return out.drop(*[c for c in out.columns if c.startswith("_index_")])
+        cols, fill = self.getInputCols(), self.getOrDefault(self.fillMissing)
+        found = _look_up(df, self.vocabulary,
+                         {c: fill_category(c) if fill else F.col(c).cast("string") for c in cols})
+        new = {out: F.coalesce(F.col(f"_index_{c}").cast("double"), F.lit(unseen))
+               for c, out, unseen in zip(cols, self.getOutputCols(), self.getOrDefault(self.unseen), strict=True)}
+        return found.withColumns(new).drop(*[f"_index_{c}" for c in cols])
+
+    def write(self) -> MLWriter:
+        return _VocabularyWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _VocabularyReader()
 
 
 class DictionaryEncoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -124,38 +153,18 @@ class DictionaryEncoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsRea
 
     unseen = Param(Params._dummy(), "unseen", "index for values not in the vocabulary",
                    typeConverter=TypeConverters.toInt)
-    maxEntries = Param(Params._dummy(), "maxEntries", "largest vocabulary (all columns) a fit accepts",
-                       typeConverter=TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, inputCols=None, outputCols=None, unseen=-1, maxEntries=VOCABULARY_LIMIT):
+    def __init__(self, inputCols=None, outputCols=None, unseen=-1):
         super().__init__()
-        self._setDefault(unseen=-1, maxEntries=VOCABULARY_LIMIT)
+        self._setDefault(unseen=-1)
         self._set(**self._input_kwargs)
 
-    def _fit(self, df: DataFrame) -> DictionaryEncoderModel:
+    def _fit(self, df: DataFrame) -> VocabularyModel:
         cols = self.getInputCols()
-        rows = _bounded_collect(build_dictionary(df, cols), self.getOrDefault(self.maxEntries))
-        vocab: dict[str, dict[str, int]] = {c: {} for c in cols}
-        for r in rows:
-            vocab[r["column_name"]][r["value"]] = int(r["idx"])
-        model = DictionaryEncoderModel(inputCols=cols, outputCols=self.getOutputCols(),
-                                       mapping=json.dumps(vocab, ensure_ascii=False),
-                                       unseen=self.getOrDefault(self.unseen))
-        return model
-
-
-def _bounded_collect(vocabulary: DataFrame, limit: int) -> list:
-    """Collect a vocabulary table only when it has at most ``limit`` rows.
-
-    At most ``limit + 1`` rows ever reach the driver, so the size check costs
-    no extra pass over the data.
-    """
-    rows = vocabulary.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"vocabulary has more than {limit} entries; keep it as a table "
-                         "with build_dictionary and apply_dictionary instead of fitting it into a model")
-    return rows
+        model = VocabularyModel(_stored(build_dictionary(df, cols)))
+        return model._set(inputCols=cols, outputCols=self.getOutputCols(), fillMissing=True,
+                          unseen=[float(self.getOrDefault(self.unseen))] * len(cols))
 
 
 def category_counts(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
@@ -174,32 +183,22 @@ class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
     """Most frequent value 0, ties in code-point order; null and unseen values
     get the index one past the vocabulary.
 
-    The counts are a distributed aggregate over all columns at once and only
-    the (bounded) vocabulary reaches the driver; the fitted model holds one MLlib
-    ``StringIndexerModel`` per column, so it saves and applies like any MLlib stage.
+    The counts are a distributed aggregate over all columns at once; only the
+    number of values in each column reaches the driver.
     """
 
-    maxEntries = Param(Params._dummy(), "maxEntries", "largest vocabulary (all columns) a fit accepts",
-                       typeConverter=TypeConverters.toInt)
-
     @keyword_only
-    def __init__(self, inputCols=None, outputCols=None, maxEntries=VOCABULARY_LIMIT):
+    def __init__(self, inputCols=None, outputCols=None):
         super().__init__()
-        self._setDefault(maxEntries=VOCABULARY_LIMIT)
         self._set(**self._input_kwargs)
 
-    def _fit(self, df: DataFrame) -> PipelineModel:
+    def _fit(self, df: DataFrame) -> VocabularyModel:
         cols = self.getInputCols()
-        rows = _bounded_collect(category_counts(df, cols), self.getOrDefault(self.maxEntries))
-        labels: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
-        for r in rows:
-            labels[r["column_name"]].append((-int(r["n"]), r["value"]))
-        # Ties go to the smaller UTF-8 byte string, as Spark orders strings.
-        ordered = [[v for _, v in sorted(labels[c], key=lambda t: (t[0], t[1].encode("utf-8")))] for c in cols]
-        # One indexer per column: a shared one would pad every vocabulary to the widest column's size.
-        return PipelineModel([
-            StringIndexerModel.from_labels(values, inputCol=c, outputCol=out, handleInvalid="keep")
-            for c, out, values in zip(cols, self.getOutputCols(), ordered, strict=True)])
+        rarest_last = category_counts(df, cols).withColumn("_order", -F.col("n"))
+        vocabulary = _stored(_numbered(rarest_last, ["_order", "value"]))
+        sizes = dict(vocabulary.groupBy("column_name").count().collect())
+        return VocabularyModel(vocabulary)._set(inputCols=cols, outputCols=self.getOutputCols(), fillMissing=False,
+                                                unseen=[float(sizes.get(c, 0)) for c in cols])
 
 
 def frequency_indexer(cols: Sequence[str] = CATEGORICAL) -> FrequencyIndexer:

@@ -138,14 +138,17 @@ def training_partitions(rows: int) -> int:
     return max(1, round((rows / PARTITION_ROWS) ** (2 / 3)))
 
 
-def _dealt(df: DataFrame) -> DataFrame:
-    """``df`` with every row in a fixed place, by a hash of its values.
+#: Holds each training row's place, a hash of its values.
+PLACE = "_place"
+
+
+def _dealt(df: DataFrame, partitions: int) -> DataFrame:
+    """``df`` with every row in the place that its ``PLACE`` says.
 
     Forests draw rows by partition and position, so the same rows give the same
     trees however the input was divided.
     """
-    place = F.xxhash64(*df.columns)
-    return df.repartition(training_partitions(df.count()), place).sortWithinPartitions(place)
+    return df.repartition(partitions, PLACE).sortWithinPartitions(PLACE)
 
 
 def fit_shared(train: DataFrame, preprocessing: Sequence,
@@ -158,12 +161,15 @@ def fit_shared(train: DataFrame, preprocessing: Sequence,
     columns that the classifiers read (memory, spilling to disk). A lost block
     is recomputed from the deterministic lineage.
     """
-    cached = _dealt(train).persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = training_partitions(train.count())
+    cached = _dealt(train.withColumn(PLACE, F.xxhash64(*train.columns)), partitions).persist(
+        StorageLevel.MEMORY_AND_DISK)
     prepared = None
     try:
         prep = Pipeline(stages=list(preprocessing)).fit(cached)
         read = [c for c in ("features", "label", WEIGHT) if c == "features" or c in train.columns]
-        prepared = prep.transform(cached).select(*read).persist(StorageLevel.MEMORY_AND_DISK)
+        # A join with a large vocabulary moves rows; Spark drops this step where none has moved.
+        prepared = _dealt(prep.transform(cached).select(*read, PLACE), partitions).persist(StorageLevel.MEMORY_AND_DISK)
         prepared.count()
         cached.unpersist()
         return {name: PipelineModel(stages=[*prep.stages, clf.fit(prepared)])

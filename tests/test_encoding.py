@@ -174,11 +174,29 @@ def test_frequency_indexer_matches_mllib(spark):
             assert r[f"{c}_idx"] == r[f"{c}_ref"]
 
 
-def test_vocabulary_limit_stops_fit(spark):
-    df = cats(spark, ["a", "b", "c", "d"])
-    with pytest.raises(ValueError, match="more than 3 entries"):
-        encoding.FrequencyIndexer(inputCols=["gender"], outputCols=["g"], maxEntries=3).fit(df)
-    with pytest.raises(ValueError, match="more than 3 entries"):
-        encoding.DictionaryEncoder(inputCols=["gender"], outputCols=["g"], maxEntries=3).fit(df)
-    model = encoding.FrequencyIndexer(inputCols=["gender"], outputCols=["g"], maxEntries=4).fit(df)
-    assert sorted(r["g"] for r in model.transform(df).collect()) == [0.0, 1.0, 2.0, 3.0]
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_large_vocabulary_fits_saves_and_reloads(spark, tmp_path, broadcast):
+    # Made-up values: more than a million different ones, one of them in a third of all rows.
+    n = 1_100_000
+    df = spark.range(3 * n // 2).select(F.when(F.col("id") < n, F.format_string("v%07d", "id"))
+                                        .otherwise("v0000007").alias("job"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        model = encoding.FrequencyIndexer(inputCols=["job"], outputCols=["job_idx"]).fit(df)
+        model.write().save(f"{tmp_path}/frequency")
+        rows = spark.createDataFrame([("v0000007",), ("v0000000",), ("v0000008",), (None,), ("new",)], "job string")
+        for fitted in (model, encoding.VocabularyModel.load(f"{tmp_path}/frequency")):
+            got = {r.job: r.job_idx for r in fitted.transform(rows).collect()}
+            assert got == {"v0000007": 0, "v0000000": 1, "v0000008": 8, None: n, "new": n}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_loaded_model_can_replace_its_own_folder(spark, tmp_path):
+    df = cats(spark, ["b", "a", None])
+    path = f"{tmp_path}/dictionary"
+    encoding.DictionaryEncoder(inputCols=["gender"], outputCols=["g"]).fit(df).write().save(path)
+    encoding.VocabularyModel.load(path).write().overwrite().save(path)
+    got = encoding.VocabularyModel.load(path).transform(df).orderBy("trans_num").collect()
+    assert [r.g for r in got] == [2, 1, 0]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fraudscope.operators import encoding, models
@@ -18,7 +17,7 @@ def test_null_takes_the_size_of_its_own_vocabulary(spark, tmp_path):
     cols = ["narrow", "wide", "middle"]
     model = encoding.FrequencyIndexer(inputCols=cols, outputCols=[f"{c}_idx" for c in cols]).fit(df)
     model.write().save(f"{tmp_path}/model")
-    for fitted in (model, PipelineModel.load(f"{tmp_path}/model")):
+    for fitted in (model, encoding.VocabularyModel.load(f"{tmp_path}/model")):
         row = fitted.transform(df).where("narrow IS NULL").first()
         assert (row.narrow_idx, row.wide_idx, row.middle_idx) == (1.0, 3.0, 2.0)
 

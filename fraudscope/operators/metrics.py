@@ -112,6 +112,30 @@ def score_report(clean: DataFrame, group_cols: Sequence[str], rule: str = "per_m
     return with_rate_metrics(out)
 
 
+def ranking_variance(clean: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """ROC area per group, and the variance that it has because the rows are a sample.
+
+    A row wins against the rows of the other class that it is ranked rightly
+    to; a tie is half a win. The variance adds up that of the positives' and of the
+    negatives' shares of wins. It is null with fewer than two rows of a class.
+    """
+    curve = threshold_counts(clean, group_cols)
+    pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
+    lost, won = F.col("fp") - neg / 2, F.col("tp") - pos / 2  # of a positive, and of a negative
+    sums = curve.groupBy(*group_cols).agg(
+        F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.sum(pos * lost).alias("l"), F.sum(pos * lost * lost).alias("l2"),
+        F.sum(neg * won).alias("w"), F.sum(neg * won * won).alias("w2"))
+    p, n = F.col("p").cast("double"), F.col("n").cast("double")
+
+    def spread(total: str, squares: str, rows: Column, others: Column) -> Column:
+        """Sample variance of shares of ``others``, divided by the number of rows."""
+        squared = F.greatest(F.col(squares) - F.col(total) * F.col(total) / rows, F.lit(0.0))
+        return squared / (rows - 1) / (others * others) / rows
+
+    return sums.select(*group_cols, F.when((p > 0) & (n > 0), F.col("w") / (p * n)).alias("auc_roc"),
+                       F.when((p > 1) & (n > 1), spread("l", "l2", p, n) + spread("w", "w2", n, p)).alias("variance"))
+
+
 def with_rate_metrics(counts: DataFrame) -> DataFrame:
     """Add weighted f1/precision/recall and fraud precision/recall to tp/fp/fn/tn."""
     tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))

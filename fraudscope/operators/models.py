@@ -232,3 +232,27 @@ def coefficients(spark: SparkSession, model, names: Sequence[str] = FEATURES) ->
     rows = [("intercept", float(lr.intercept))]
     rows += [(n, float(c)) for n, c in zip(names, lr.coefficients.toArray().tolist())]
     return spark.createDataFrame(rows, _COEF_SCHEMA)
+
+
+#: What a reader calls the inputs of a score, with the features that each is made of.
+REASONS = {"amt": ("amt",), "city_pop": ("city_pop",), "age": ("age",), "distance_km": ("distance_km",),
+           "hour": ("hour_sin", "hour_cos"), "dow": ("dow_sin", "dow_cos"), "month": ("month_sin", "month_cos"),
+           "gender": ("gender_idx",), "category": ("category_idx",), "job": ("job_idx",)}
+
+
+def explain_scores(model: PipelineModel, df: DataFrame, most: int = 3, names: Sequence[str] = FEATURES) -> DataFrame:
+    """Add ``intercept``, ``contributions`` and ``reasons`` to rows scored by a logistic regression chain.
+
+    A contribution is what one input adds to the log-odds of fraud: coefficient
+    times standardized value. ``reasons`` names the greatest ones above 0, at most
+    ``most`` of them, ties in the order of ``REASONS``.
+    """
+    lr = classifier_of(model)
+    prepared = PipelineModel(stages=model.stages[:-1]).transform(df)
+    x, weight = vector_to_array(F.col("features")), dict(zip(names, lr.coefficients.toArray().tolist(), strict=True))
+    parts = [sum((x[names.index(f)] * weight[f] for f in features), F.lit(0.0)) for features in REASONS.values()]
+    ranked = F.array_sort(F.filter(F.array(*[
+        F.struct((-F.col("contributions")[i]).alias("less"), F.lit(i).alias("place"), F.lit(name).alias("name"))
+        for i, name in enumerate(REASONS)]), lambda r: r["less"] < 0))
+    return (prepared.select(*df.columns, F.lit(float(lr.intercept)).alias("intercept"), F.array(*parts).alias("contributions"))
+            .withColumn("reasons", F.slice(ranked, 1, most)["name"]))

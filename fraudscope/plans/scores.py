@@ -122,6 +122,21 @@ def bucketed_auc_pr(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.bucketed_auc(_clean(spark, folder), GROUP, "PR", 200)
 
 
+def compare_model_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Difference of ROC areas for every two models of a run, with its 95 % interval.
+
+    An interval that holds 0 says that the test rows are too few to tell which
+    model ranks fraud better.
+    """
+    areas = metrics.ranking_variance(_clean(spark, folder), GROUP)
+    a, b = (areas.select("run_id", *[F.col(c).alias(f"{c}_{side}") for c in ("model", "auc_roc", "variance")])
+            for side in "ab")
+    difference, error = F.col("auc_roc_a") - F.col("auc_roc_b"), F.sqrt(F.col("variance_a") + F.col("variance_b"))
+    return a.join(b, "run_id").where("model_a < model_b").select(
+        "run_id", "model_a", "model_b", difference.alias("auc_difference"), error.alias("std_error"),
+        (difference - 1.96 * error).alias("low"), (difference + 1.96 * error).alias("high"))
+
+
 # ---- reference SQL ----------------------------------------------------------------------
 # The same results stated directly in SQL over the score table (DuckDB dialect), used
 # by the tests to check the Spark jobs above.
@@ -284,3 +299,23 @@ SELECT f.run_id, f.model, a.auc_roc, a.auc_pr, a.average_precision,
        p1 AS fraud_precision, r1 AS fraud_recall, tp, fp, fn, tn
 FROM f1s f JOIN areas a ON a.run_id = f.run_id AND a.model = f.model
 """
+
+COMPARE_MODEL_PAIRS_SQL = _CLEAN_SCORES + """
+, shares AS (
+    SELECT c.run_id, c.model, c.label,
+           CASE WHEN c.label = 1 THEN (k.n_all - k.fp_k + k.neg / 2.0) / k.n_all
+                ELSE (k.tp_k - k.pos / 2.0) / k.p_all END AS share
+    FROM clean c JOIN curve k ON c.run_id = k.run_id AND c.model = k.model AND c.probability = k.score
+),
+areas AS (
+    SELECT run_id, model, AVG(share) FILTER (label = 1) AS auc,
+           VAR_SAMP(share) FILTER (label = 1) / COUNT(*) FILTER (label = 1)
+           + VAR_SAMP(share) FILTER (label = 0) / COUNT(*) FILTER (label = 0) AS variance
+    FROM shares GROUP BY run_id, model
+)
+SELECT a.run_id, a.model AS model_a, b.model AS model_b, a.auc - b.auc AS auc_difference,
+       SQRT(a.variance + b.variance) AS std_error,
+       a.auc - b.auc - 1.96 * SQRT(a.variance + b.variance) AS low,
+       a.auc - b.auc + 1.96 * SQRT(a.variance + b.variance) AS high
+FROM areas a JOIN areas b ON a.run_id = b.run_id AND a.model < b.model
+"""

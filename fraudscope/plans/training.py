@@ -9,6 +9,7 @@ folder of the shared checkpoint root unless the caller names one.
 
 from __future__ import annotations
 
+import functools
 import logging
 
 from pyspark.ml import PipelineModel
@@ -185,6 +186,17 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     return _score_with(_baseline_models(spark, folder), _usable_features(spark, folder))
 
 
+def alert_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """What drove each alert of the main job's logistic regression, one row per flagged transaction.
+
+    Investigators and cardholders can be told why a transaction was stopped.
+    """
+    train, _ = _main_rows(spark, folder)
+    chain = models.fit_chain(train, models.cluster_preprocessing(), models.logistic_regression())
+    alerts = models.score(chain, _usable_features(spark, folder)).where("prediction = 1").dropDuplicates([KEY])
+    return models.explain_scores(chain, alerts).select(KEY, "probability", "intercept", "contributions", "reasons")
+
+
 def save_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Save the main job's models with their preprocessing (overwriting), reload
     them and score the usable rows with the reloaded copies.
@@ -193,19 +205,15 @@ def save_model(spark: SparkSession, folder: str, out: str | None = None) -> Data
     probability for the row.
     """
     out = out or fresh_dir(spark, "models")
-    chains = _baseline_models(spark, folder)
-    reloaded = {}
-    for name, chain in chains.items():
+    parts = []
+    for name, chain in _baseline_models(spark, folder).items():
         models.save_model(chain, f"{out}/{name}", overwrite=True)
-        reloaded[name] = models.load_model(f"{out}/{name}")
-    rows = _usable_features(spark, folder)
-    before = _score_with(chains, rows).withColumnRenamed("probability", "fitted")
-    after = _score_with(reloaded, rows)
-    # Row keys repeat (re-sent copies), so pair rows by model, key and score.
-    b = before.groupBy("model", KEY, "fitted").count()
-    a = after.groupBy("model", KEY, F.col("probability").alias("fitted")).count()
-    same = b.join(a, ["model", KEY, "fitted", "count"], "left_anti").count() == 0
-    return after.withColumn("same", F.lit(same)).withColumn("path", F.concat(F.lit(f"{out}/"), F.col("model")))
+        fitted = models.score(chain, _usable_features(spark, folder)).withColumnRenamed("probability", "fitted")
+        again = models.score(models.load_model(f"{out}/{name}"), fitted.drop("prediction"))
+        parts.append(again.select(F.lit(name).alias("model"), *SCORE_COLUMNS,
+                                  (F.col("probability") == F.col("fitted")).alias("same"),
+                                  F.lit(f"{out}/{name}").alias("path")))
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def forest_importances(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,12 +122,16 @@ def _powers_of_two(pieces: list[Piece], used: int, sequence: int) -> tuple[list[
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(), key: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", loss: str | None = None) -> DataFrame:
     """Encode every whole text, append ``end_id`` and pack all ids into sequences.
 
     One row per piece: its document, ``start`` and ``length`` there, the
     document's ``doc_tokens``, ``sequence_id``, ``offset`` in that sequence, and
-    ``ids`` as little-endian unsigned 32-bit integers. All tokens of a document bear loss.
+    ``ids`` as little-endian unsigned 32-bit integers.
+
+    ``loss`` names a column with the number of a document's last tokens, the end id
+    included, that bear loss, such as those of the answer in instruction data. Where
+    it is null, and without such a column, all tokens do.
     """
     shipped = ship_tokenizer(docs.sparkSession, tokenizer)
 
@@ -139,7 +143,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
             for part in slices(iter([batch])):
                 encoded += [encoder.ids(x) + end for x in part.column(1).to_pylist()]
             n = np.array([len(x) // 4 for x in encoded], np.int64)
-            placed = place(n, n, limits)
+            wanted = batch.column(2).to_pylist()
+            bearing = np.array([size if x is None else min(max(x, 0), size) for x, size in zip(wanted, n.tolist())], np.int64)
+            placed = place(n, bearing, limits)
             for at in range(0, len(placed), 4096):
                 some = placed[at:at + 4096]
                 columns = [[doc_ids[p.example] for p in some], [p.start for p in some], [p.length for p in some],
@@ -151,5 +157,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
                     names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequence += placed[-1].sequence + 1 if placed else 0
 
-    return (docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    bears = F.col(loss) if loss else F.lit(None)
+    return (docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"), bears.cast("bigint").alias("loss"))
             .mapInArrow(pack, PIECE_SCHEMA))

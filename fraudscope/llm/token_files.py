@@ -4,7 +4,8 @@ A corpus is stored as blocks in ascending document order. A block holds the
 ids of its documents as one array of 16-bit (or 32-bit) numbers, and the
 documents' ends as an Elias-Fano sequence: the low bits of every end side by
 side, the high bits in unary. That takes about two bits and log2(mean length)
-per document, and ``select`` finds any boundary without a table of offsets.
+per document. A count of the set bits before every 512th bit is stored with them, so
+``select`` finds any boundary by reading 64 bytes, without a table of offsets.
 Blocks are rows of a Parquet table, so any store that Spark writes to can hold
 them, and a write that loses an executor leaves no half file.
 
@@ -27,27 +28,36 @@ from pyspark.sql import functions as F
 from .encoding import ship_tokenizer, slices, text_encoder
 
 BLOCK_SCHEMA = ("part int, start bigint, doc_ids array<bigint>, n_tokens bigint, low_bits int, low binary, "
-                "high binary, width int, ids binary")
+                "high binary, ranks array<int>, width int, ids binary")
 DOCUMENT_SCHEMA = "part int, doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
+#: Bytes of high bits between two stored counts.
+STRIDE = 64
+
+
 @dataclass
 class EliasFano:
-    """A non-decreasing sequence of ``count`` numbers in near-minimal space."""
+    """A non-decreasing sequence of numbers in near-minimal space.
+
+    ``ranks`` counts the set bits before every ``STRIDE`` bytes of ``high``.
+    """
 
-    count: int
     low_bits: int
     low: bytes
     high: bytes
+    ranks: np.ndarray
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
         n = len(values)
         width = max(0, int(values[-1] // n).bit_length() - 1) if n else 0
         low = (values[:, None] >> np.arange(width)) & 1
-        high = np.zeros(n + (int(values[-1]) >> width) + 1 if n else 0, np.uint8)
+        bits = n + (int(values[-1]) >> width) + 1 if n else 0
+        high = np.zeros(-(-bits // (8 * STRIDE)) * 8 * STRIDE, np.uint8)
         high[(values >> width) + np.arange(n)] = 1
-        return cls(n, width, np.packbits(low.astype(np.uint8)).tobytes(), np.packbits(high).tobytes())
+        inside = high.reshape(-1, 8 * STRIDE).sum(axis=1, dtype=np.int32)
+        return cls(width, np.packbits(low.astype(np.uint8)).tobytes(), np.packbits(high).tobytes(), np.cumsum(inside) - inside)
 
     def _low(self, index: np.ndarray) -> np.ndarray:
         at = index[:, None] * self.low_bits + np.arange(self.low_bits)
@@ -55,20 +65,15 @@ class EliasFano:
         bits = (stored[at >> 3] >> (7 - (at & 7))) & 1 if self.low_bits else np.zeros(at.shape, np.uint8)
         return (bits.astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
 
-    def select(self, i: int) -> int:
-        """The i-th number: count set bits by byte, then look inside one byte."""
-        high = np.frombuffer(self.high, np.uint8)
-        before = np.cumsum(np.bitwise_count(high), dtype=np.int64)
-        byte = int(np.searchsorted(before, i + 1))
-        rank = i - (int(before[byte - 1]) if byte else 0)
-        position = 8 * byte + int(np.flatnonzero(np.unpackbits(high[byte:byte + 1]))[rank])
-        return ((position - i) << self.low_bits) + int(self._low(np.array([i]))[0])
-
-    def decode(self) -> np.ndarray:
-        """All numbers in order."""
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8)))
-        index = np.arange(self.count)
-        return ((ones - index) << self.low_bits) + self._low(index)
+    def select(self, index: np.ndarray) -> np.ndarray:
+        """The numbers at these positions: the stored counts lead to the stretch that holds each one's set bit."""
+        stretch = np.searchsorted(self.ranks, index, side="right") - 1
+        needed, place = np.unique(stretch, return_inverse=True)
+        bits = np.unpackbits(np.frombuffer(self.high, np.uint8).reshape(-1, STRIDE)[needed], axis=1)
+        row, column = np.nonzero(bits)
+        first = np.searchsorted(row, np.arange(len(needed)))
+        position = 8 * STRIDE * stretch + column[first[place] + index - self.ranks[stretch]]
+        return ((position - index) << self.low_bits) + self._low(index)
 
 
 def _block(part: int, start: int, doc_ids: list, texts: list[bytes], wide: bool) -> dict:
@@ -76,7 +81,7 @@ def _block(part: int, start: int, doc_ids: list, texts: list[bytes], wide: bool)
     bounds = EliasFano.encode(ends)
     ids = np.frombuffer(b"".join(texts), "<u4")
     return {"part": part, "start": start, "doc_ids": doc_ids, "n_tokens": int(ends[-1]), "low_bits": bounds.low_bits,
-            "low": bounds.low, "high": bounds.high, "width": 4 if wide else 2,
+            "low": bounds.low, "high": bounds.high, "ranks": bounds.ranks.tolist(), "width": 4 if wide else 2,
             "ids": (ids if wide else ids.astype("<u2")).tobytes()}
 
 
@@ -95,7 +100,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
         end, start, size, doc_ids, texts = end_id.to_bytes(4, "little"), 0, 0, [], []
         schema = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                             ("n_tokens", pa.int64()), ("low_bits", pa.int32()), ("low", pa.binary()),
-                            ("high", pa.binary()), ("width", pa.int32()), ("ids", pa.binary())])
+                            ("high", pa.binary()), ("ranks", pa.list_(pa.int32())), ("width", pa.int32()), ("ids", pa.binary())])
         for batch in slices(batches):
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 texts.append(encoder.ids(value) + end)
@@ -126,7 +131,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                             ("n_tokens", pa.int64()), ("ids", pa.binary())])
         for batch in slices(batches, 1):
             row = batch.to_pylist()[0]
-            ends = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"]).decode()
+            bounds = EliasFano(row["low_bits"], row["low"], row["high"], np.array(row["ranks"], np.int64))
+            ends = bounds.select(np.arange(len(row["doc_ids"])))
             starts = np.concatenate([[0], ends[:-1]])
             ids = np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4").tobytes()
             yield pa.RecordBatch.from_arrays([

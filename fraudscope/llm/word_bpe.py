@@ -44,7 +44,7 @@ class WordEncoder:
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._cut_special = re.compile("(" + "|".join(map(re.escape, self._special)) + ")")
         self._letters = byte_letters()
-        self._longest = max(len(t) for t in self._vocab)
+        self._longest = max(8, *map(len, self._vocab))
         self._words: dict[str, tuple[str, str, int]] = {}
         self._parts: dict[str, tuple[str, str, int]] = {}
         self._pairs: dict[tuple[str, str], bool] = {}
@@ -72,16 +72,17 @@ class WordEncoder:
                                      self._merge(self._symbols(left) + self._symbols(right)) == [left, right])
         return known
 
-    def _last_token(self, path: str, last: list[str]) -> str:
-        """The last token of a prefix, given those of all shorter ones."""
+    def _last_token(self, tail: str, last: list[str]) -> str:
+        """The last token of a prefix, given those of all shorter ones and as many of its letters as a token can have."""
         vocab, pairs, letters = self._vocab, self._pairs, len(last)
-        for start in range(max(0, letters - self._longest), letters):
-            token = path[start:]
+        skipped = max(0, letters - self._longest)
+        for start in range(skipped, letters):
+            token = tail[start - skipped:]
             if token in vocab:
                 known = pairs.get((last[start], token)) if start else self._alone(token)
                 if self._meet(last[start], token) if known is None else known:
                     return token
-        raise ValueError(f"the vocabulary has no token that ends {path!r}")
+        raise ValueError(f"the vocabulary has no token that ends {tail!r}")
 
     def _alone(self, token: str) -> bool:
         symbols = self._symbols(token)
@@ -101,10 +102,10 @@ class WordEncoder:
         last: list[str] = []  # last[i]: the last token of the path's first i letters
         stack: list[tuple] = [(root, "", 0)]
         while stack:
-            node, path, depth = stack.pop()
+            node, tail, depth = stack.pop()
             del last[depth:]
             if isinstance(node, str):
-                last.append(self._last_token(path, last))
+                last.append(self._last_token(tail, last))
                 tokens, at = [], depth
                 while at:
                     tokens.append(last[at])
@@ -113,13 +114,15 @@ class WordEncoder:
                 continue
             if not depth:
                 last.append("")
-            elif (known := self._last.get(path)) is not None:
+            elif depth > 8:
+                last.append(self._last_token(tail, last))
+            elif (known := self._last.get(tail)) is not None:
                 last.append(known)
             else:
-                last.append(self._last_token(path, last))
-                if depth <= 8:
-                    self._last[path] = last[-1]
-            stack += [(child, path + letter, depth + 1) for letter, child in node.items()]
+                last.append(self._last_token(tail, last))
+                self._last[tail] = last[-1]
+            kept = tail if depth < self._longest else tail[1:]
+            stack += [(child, kept + letter, depth + 1) for letter, child in node.items()]
         return out
 
     def _split(self, part: str) -> list[str]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -166,10 +167,15 @@ def test_token_files_round_trip(spark, docs, empty, byte_tokenizer, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
-def test_elias_fano_select():
-    values = np.cumsum(np.random.default_rng(1).integers(0, 900, 500))
+@pytest.mark.parametrize("n,step", [(1, 5), (500, 900), (5000, 3), (3000, 1)])
+def test_elias_fano_select(n, step):
+    rng = np.random.default_rng(n)
+    values = np.cumsum(rng.integers(0, step, n))
     stored = token_files.EliasFano.encode(values)
-    assert stored.decode().tolist() == values.tolist() == [stored.select(i) for i in range(500)]
+    assert stored.select(np.arange(n)).tolist() == values.tolist()
+    for some in ([0], [n - 1], rng.integers(0, n, 7)):  # any order, repeats included
+        assert stored.select(np.array(some)).tolist() == values[some].tolist()
+    assert 8 * len(stored.high) <= 3 * n + 8 * token_files.STRIDE
 
 
 def test_packing_holds_every_id_once(docs, empty, byte_tokenizer):
@@ -201,6 +207,34 @@ def test_packing_keeps_every_limit_without_cuts():
         assert tokens[inside].sum() <= 100 and loss[inside].sum() <= 60 and len(inside) <= 3
 
 
+def test_loss_bearing_tokens_are_limited(spark, byte_tokenizer):
+    # Made-up instruction data: questions of many lengths, and answers that take the last tokens.
+    rows = [(i, "word " * (7 * i % 90), None if i % 11 == 0 else 5 * i % 60) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, answer int")
+    limits = packing.Limits(128, 6, 40)
+    pieces = packing.pack_documents(df, byte_tokenizer[0], end_id=1, limits=limits, loss="answer").collect()
+    used = collections.defaultdict(lambda: np.zeros(3, int))
+    for p in pieces:
+        answer = rows[p.doc_id][2]
+        quiet = p.doc_tokens - min(p.doc_tokens if answer is None else answer, p.doc_tokens)
+        used[p.sequence_id] += (p.length, 1, max(0, p.start + p.length - max(p.start, quiet)))
+    assert all((x <= limits).all() for x in used.values()) and max(x[2] for x in used.values()) == 40
+    assert sum(x[0] for x in used.values()) == sum({p.doc_id: p.doc_tokens for p in pieces}.values())
+
+
+def test_very_long_words_are_encoded_like_short_ones():
+    from tokenizers import Tokenizer
+
+    path = encoding.tokenizer_file("word_bpe_49k.json")
+    word = "".join(random.Random(2).choices("etaoinshrdlu", k=300_000))
+    with open(path, encoding="utf-8") as file:
+        encoder = word_bpe.WordEncoder(file.read())
+    started = time.monotonic()
+    encoder.learn([word])
+    assert time.monotonic() - started < 30
+    assert encoder.encode(word)[0].split() == [str(i) for i in Tokenizer.from_file(path).encode(word, add_special_tokens=False).ids]
+
+
 def test_word_bpe_equals_the_library(docs, empty):
     from tokenizers import Tokenizer
 

@@ -12,7 +12,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from fraudscope.operators import metrics, models, sampling
+from fraudscope.operators.encoding import complete_features
+from fraudscope.operators.features import engineer_features
 from fraudscope.plans import training, transactions
+from fraudscope.sources.tables import read_card_txns
+from fraudscope.spec import NUMERIC
 from fraudscope.streaming import jobs
 from helpers import assert_same, duck
 
@@ -60,6 +64,13 @@ def test_feature_array_and_row_counts(spark, table_dirs):
         assert np.allclose(np.sort([x[0] for x in got.features]), np.sort(scaled), atol=1e-5, equal_nan=True)
 
 
+def test_features_and_their_filter_read_each_time_once(spark, small_dir):
+    features = engineer_features(read_card_txns(spark, small_dir))
+    complete = features.filter(complete_features(features, NUMERIC))
+    plan = complete._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(trans_date_trans_time") == 1 and plan.count("RLIKE(dob") == 1
+
+
 def test_logistic_regression_reaches_the_minimum(spark):
     # Made-up rows; the penalised loss must be flat at the fitted coefficients.
     dice = np.random.default_rng(4)

@@ -11,6 +11,11 @@ def test_partitions_grow_with_the_rows():
     assert counts == sorted(counts) and counts[0] == 1 and counts[-1] > 100 * counts[-3]
 
 
+def test_a_forest_sends_few_counts_and_keeps_its_nodes(spark):
+    assert models.training_partitions(10**7) < 4 * models.training_partitions(10**6)
+    assert models.random_forest().getCacheNodeIds() and models.subsampled_forest().getCacheNodeIds()
+
+
 def test_backtest_trains_on_earlier_quarters(spark, small_dir):
     rows = selection.quarterly_backtest(spark, small_dir, trees=3).collect()
     quarters = sorted({r.quarter for r in rows})

@@ -18,6 +18,7 @@ def test_a_forest_sends_few_counts_and_keeps_its_nodes(spark):
 
 def test_backtest_trains_on_earlier_quarters(spark, small_dir):
     rows = selection.quarterly_backtest(spark, small_dir, trees=3).collect()
+    assert models.training_partitions(10**7) < 80  # each sends the counts of every node
     quarters = sorted({r.quarter for r in rows})
     assert len(rows) == 3 * len(quarters)
     for model in {r.model for r in rows}:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import logging
+from contextlib import ExitStack
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
@@ -66,11 +67,18 @@ def ridge_glm(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- trees and forests scored on held-out rows ------------------------------------
 
-def _main_rows(spark: SparkSession, folder: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+def _main_rows(spark: SparkSession, folder: str, seed: int = 42,
+               kept: ExitStack | None = None) -> tuple[DataFrame, DataFrame]:
     """Train (with class weights) and test rows of the cluster job's stratified split,
-    rows with a missing numeric feature left out."""
+    rows with a missing numeric feature left out.
+
+    Weights, row count and fit all read the features. With ``kept`` they are derived
+    once and held until it closes.
+    """
     split = experiments.prepare_main(_raw(spark, folder), seed)
     rows = split.filter(complete_features(split, NUMERIC))
+    if kept is not None:
+        kept.callback(rows.persist().unpersist)
     train = rows.filter(F.col("split") == "train")
     weights = balance.balanced_weights(train)
     return balance.attach_weights(train, weights, split_col=None), rows.filter(F.col("split") == "test")
@@ -91,14 +99,16 @@ def _fit_and_score(train: DataFrame, test: DataFrame, prep: list, classifier, in
 
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """A class-weighted Gini tree (depth 10, 64 bins) scored on the test rows."""
-    train, test = _main_rows(spark, folder)
-    return _fit_and_score(train, test, models.cluster_preprocessing(), models.decision_tree(), False)
+    with ExitStack() as kept:
+        train, test = _main_rows(spark, folder, kept=kept)
+        return _fit_and_score(train, test, models.cluster_preprocessing(), models.decision_tree(), False)
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """A class-weighted forest of 100 trees (depth 10, 64 bins, square-root subsets)."""
-    train, test = _main_rows(spark, folder)
-    return _fit_and_score(train, test, models.cluster_preprocessing(), models.random_forest(), False)
+    with ExitStack() as kept:
+        train, test = _main_rows(spark, folder, kept=kept)
+        return _fit_and_score(train, test, models.cluster_preprocessing(), models.random_forest(), False)
 
 
 def single_tree_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,8 +126,9 @@ def subsampled_forest(spark: SparkSession, folder: str) -> DataFrame:
 def fit_model_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Fit indexers, assembler, scaler and a logistic regression as one model on
     the training rows and score the test rows with it."""
-    train, test = _main_rows(spark, folder)
-    return _fit_and_score(train, test, models.cluster_preprocessing(), models.logistic_regression(), False)
+    with ExitStack() as kept:
+        train, test = _main_rows(spark, folder, kept=kept)
+        return _fit_and_score(train, test, models.cluster_preprocessing(), models.logistic_regression(), False)
 
 
 # ---- networks ------------------------------------------------------------------------
@@ -159,12 +170,13 @@ def training_history(spark: SparkSession, folder: str) -> DataFrame:
 # ---- the main job's models: scoring, saving, importances ------------------------------
 
 def _baseline_models(spark: SparkSession, folder: str, seed: int = 42) -> dict[str, PipelineModel]:
-    train, _ = _main_rows(spark, folder, seed)
-    return models.fit_shared(train, models.cluster_preprocessing(), {
-        "logistic_regression": models.logistic_regression(),
-        "decision_tree": models.decision_tree(seed=seed),
-        "random_forest": models.random_forest(seed=seed),
-    })
+    with ExitStack() as kept:
+        train, _ = _main_rows(spark, folder, seed, kept=kept)
+        return models.fit_shared(train, models.cluster_preprocessing(), {
+            "logistic_regression": models.logistic_regression(),
+            "decision_tree": models.decision_tree(seed=seed),
+            "random_forest": models.random_forest(seed=seed),
+        })
 
 
 def _usable_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,8 +203,9 @@ def alert_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
     Investigators and cardholders can be told why a transaction was stopped.
     """
-    train, _ = _main_rows(spark, folder)
-    chain = models.fit_chain(train, models.cluster_preprocessing(), models.logistic_regression())
+    with ExitStack() as kept:
+        train, _ = _main_rows(spark, folder, kept=kept)
+        chain = models.fit_chain(train, models.cluster_preprocessing(), models.logistic_regression())
     alerts = models.score(chain, _usable_features(spark, folder)).where("prediction = 1").dropDuplicates([KEY])
     return models.explain_scores(chain, alerts).select(KEY, "probability", "intercept", "contributions", "reasons")
 
@@ -218,8 +231,9 @@ def save_model(spark: SparkSession, folder: str, out: str | None = None) -> Data
 
 def forest_importances(spark: SparkSession, folder: str) -> DataFrame:
     """The main job's forest importances with feature names and rank, highest first."""
-    train, _ = _main_rows(spark, folder)
-    chain = models.fit_chain(train, models.cluster_preprocessing(), models.random_forest())
+    with ExitStack() as kept:
+        train, _ = _main_rows(spark, folder, kept=kept)
+        chain = models.fit_chain(train, models.cluster_preprocessing(), models.random_forest())
     return models.feature_importances(spark, chain, FEATURES)
 
 

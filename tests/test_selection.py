@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+from contextlib import ExitStack
+
+from pyspark.sql import functions as F
+
 from fraudscope.operators import models
-from fraudscope.plans import selection
+from fraudscope.plans import selection, training
 
 
 def test_partitions_grow_with_the_rows():
@@ -13,12 +18,12 @@ def test_partitions_grow_with_the_rows():
 
 def test_a_forest_sends_few_counts_and_keeps_its_nodes(spark):
     assert models.training_partitions(10**7) < 4 * models.training_partitions(10**6)
+    assert models.training_partitions(10**7) < 80  # each sends the counts of every node
     assert models.random_forest().getCacheNodeIds() and models.subsampled_forest().getCacheNodeIds()
 
 
 def test_backtest_trains_on_earlier_quarters(spark, small_dir):
     rows = selection.quarterly_backtest(spark, small_dir, trees=3).collect()
-    assert models.training_partitions(10**7) < 80  # each sends the counts of every node
     quarters = sorted({r.quarter for r in rows})
     assert len(rows) == 3 * len(quarters)
     for model in {r.model for r in rows}:
@@ -38,3 +43,13 @@ def test_tuning_chooses_one_setting_for_each_model(spark, small_dir, tmp_path):
         assert [r.value for r in mine if r.chosen] == [min(r.value for r in mine if r.mean_auc_pr == best)]
         assert all(r.chosen or r.test_auc_pr is None for r in mine)
         assert models.load_model(f"{tmp_path}/models/{model}").stages
+
+
+def test_jobs_run_at_the_same_time_and_keep_their_order(spark):
+    meet = threading.Barrier(3, timeout=60)
+
+    def job(i: int) -> int:
+        meet.wait()
+        return spark.range(i).count()
+
+    assert models.together(spark, job, [3, 1, 2], most=3) == [3, 1, 2]

@@ -53,3 +53,16 @@ def test_jobs_run_at_the_same_time_and_keep_their_order(spark):
         return spark.range(i).count()
 
     assert models.together(spark, job, [3, 1, 2], most=3) == [3, 1, 2]
+
+
+def test_all_models_score_a_row_in_one_pass(spark, small_dir):
+    with ExitStack() as kept:
+        train, test = training._main_rows(spark, small_dir, kept=kept)
+        chains = models.fit_shared(train, models.cluster_preprocessing(), {
+            "lr": models.logistic_regression(5), "tree": models.decision_tree(3)})
+    columns = ["trans_num", "label", "probability", "prediction"]
+    each = models.score_each(chains, test)
+    assert each._jdf.queryExecution().optimizedPlan().toString().count("merch_zipcode#") == 1  # the table is read once
+    for name, chain in chains.items():
+        mine, alone = each.where(F.col("model") == name).select(columns), models.score(chain, test).select(columns)
+        assert mine.count() == alone.count() > 0 and mine.exceptAll(alone).isEmpty()

@@ -39,3 +39,11 @@ def test_draws_have_the_wanted_shares():
     with_copies, without = forest.draw_table(1.0, True), forest.draw_table(0.632, False)
     assert abs(with_copies.mean() - 1) < 1e-3 and abs((with_copies == 0).mean() - np.exp(-1)) < 1e-3
     assert set(without) == {0, 1} and abs(without.mean() - 0.632) < 1e-3
+
+
+def test_a_node_is_left_with_one_look_up():
+    feature, cut, left = np.array([12, 0, 3]), np.array([127, 255, 1]), np.array([1, 1, 100_000])
+    step = forest.steps(feature, cut, left)
+    assert (step >> forest.CUT_BITS + forest.CHILD_BITS).tolist() == feature.tolist()
+    assert ((step >> forest.CUT_BITS) & ((1 << forest.CHILD_BITS) - 1)).tolist() == left.tolist()
+    assert step.astype(np.uint8).tolist() == cut.tolist()

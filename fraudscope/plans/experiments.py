@@ -9,6 +9,7 @@ driver; all row-level work stays in Spark.
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -164,13 +165,17 @@ def sampled_experiment(raw: DataFrame, n: int = 10_000, seed: int = 42) -> Exper
     return ExperimentResult(summary, models, top5, None, {"weights": weights})
 
 
-def prepare_local(raw: DataFrame, seed: int = 42) -> tuple[DataFrame, dict[int, int]]:
+def prepare_local(raw: DataFrame, seed: int = 42, kept: ExitStack | None = None) -> tuple[DataFrame, dict[int, int]]:
     """Feature rows of the single-machine jobs with an exact stratified split.
 
-    Weekday counts from Monday and a missing age becomes 0.
+    Weekday counts from Monday and a missing age becomes 0. The split counts the
+    rows several times and every fit reads them again: with ``kept`` their features
+    are derived once and held until it closes.
     """
-    feats = engineer_features(raw, weekday="monday", age_default=0, keep=("_c0", "trans_num"))
-    return exact_stratified_split(usable_rows(feats, "label"), "label", "trans_num", 0.2, seed)
+    feats = usable_rows(engineer_features(raw, weekday="monday", age_default=0, keep=("_c0", "trans_num")), "label")
+    if kept is not None:
+        kept.callback(feats.persist().unpersist)
+    return exact_stratified_split(feats, "label", "trans_num", 0.2, seed)
 
 
 def glm_forest_experiment(raw: DataFrame, out: str | None = None, seed: int = 42, trees: int = 100,
@@ -184,9 +189,8 @@ def glm_forest_experiment(raw: DataFrame, out: str | None = None, seed: int = 42
     replaced), the forest's importance table under ``out/importances`` and
     each chain with its dictionaries and scaler under ``out/models``.
     """
-    split, quotas = prepare_local(raw, seed)
-    split = split.persist()
-    try:
+    with ExitStack() as kept:
+        split, quotas = prepare_local(raw, seed, kept)
         train = split.filter(F.col("split") == "train")
         test = split.filter(F.col("split") == "test")
         weights = balanced_weights(train)
@@ -202,8 +206,6 @@ def glm_forest_experiment(raw: DataFrame, out: str | None = None, seed: int = 42
             rows = {r["model"]: r for r in report.collect()}
         finally:
             scored.unpersist()
-    finally:
-        split.unpersist()
     spark = raw.sparkSession
     data = []
     for name in models:

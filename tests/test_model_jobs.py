@@ -6,6 +6,7 @@ import math
 import random
 import statistics
 from collections import Counter
+from contextlib import ExitStack
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from fraudscope.operators import metrics, models, sampling
 from fraudscope.operators.encoding import complete_features
 from fraudscope.operators.features import engineer_features
-from fraudscope.plans import training, transactions
+from fraudscope.plans import experiments, training, transactions
 from fraudscope.sources.tables import read_card_txns
 from fraudscope.spec import NUMERIC
 from fraudscope.streaming import jobs
@@ -133,3 +134,11 @@ def test_daily_totals_survive_late_rows_copies_and_restarts(spark, small_dir, tm
         raw.where(F.abs(F.hash("trans_num")) % 2 == part).coalesce(2).write.mode("append").parquet(source)
         jobs.start_daily_totals(spark, source, out, progress, max_files=1)
     assert_same(jobs.read_daily_totals(spark, out), duck(small_dir, jobs.STREAM_DAILY_TOTALS_SQL))
+
+
+def test_features_are_derived_once_for_a_split(spark, small_dir):
+    with ExitStack() as kept:
+        split, _ = experiments.prepare_local(read_card_txns(spark, small_dir), kept=kept)
+        assert "InMemoryRelation" in split._jdf.queryExecution().withCachedData().toString()
+        held = sorted(split.select("trans_num", "split").collect())
+    assert held == sorted(split.select("trans_num", "split").collect())

@@ -83,9 +83,10 @@ def _main_rows(spark: SparkSession, folder: str, seed: int = 42,
     return balance.attach_weights(train, weights, split_col=None), rows.filter(F.col("split") == "test")
 
 
-def _local_rows(spark: SparkSession, folder: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Train (with class weights) and test rows of the exact stratified split."""
-    split, _ = experiments.prepare_local(_raw(spark, folder), seed)
+def _local_rows(spark: SparkSession, folder: str, seed: int = 42,
+                kept: ExitStack | None = None) -> tuple[DataFrame, DataFrame]:
+    """Train (with class weights) and test rows of the exact stratified split; ``kept`` as in ``_main_rows``."""
+    split, _ = experiments.prepare_local(_raw(spark, folder), seed, kept)
     train = split.filter(F.col("split") == "train")
     weights = balance.balanced_weights(train)
     return balance.attach_weights(train, weights, split_col=None), split.filter(F.col("split") == "test")
@@ -112,14 +113,16 @@ def random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 def single_tree_forest(spark: SparkSession, folder: str) -> DataFrame:
     """One tree on every training row and every feature, local preprocessing."""
-    train, test = _local_rows(spark, folder)
-    return _fit_and_score(train, test, models.local_preprocessing(), models.single_tree_forest(), True)
+    with ExitStack() as kept:
+        train, test = _local_rows(spark, folder, kept=kept)
+        return _fit_and_score(train, test, models.local_preprocessing(), models.single_tree_forest(), True)
 
 
 def subsampled_forest(spark: SparkSession, folder: str) -> DataFrame:
     """100 trees on 63.2% of rows without replacement, 3 features per split."""
-    train, test = _local_rows(spark, folder)
-    return _fit_and_score(train, test, models.local_preprocessing(), models.subsampled_forest(), True)
+    with ExitStack() as kept:
+        train, test = _local_rows(spark, folder, kept=kept)
+        return _fit_and_score(train, test, models.local_preprocessing(), models.subsampled_forest(), True)
 
 
 def fit_model_chain(spark: SparkSession, folder: str) -> DataFrame:

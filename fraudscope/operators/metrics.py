@@ -184,22 +184,26 @@ def _grid_bucket(score: Column, steps: int) -> Column:
 
 
 def bucketed_curve(clean: DataFrame, group_cols: Sequence[str], thresholds: int = 200,
-                   label: str = "label", score: str = "probability") -> DataFrame:
+                   label: str = "label", score: str = "probability", sums: Mapping[str, Column] | None = None) -> DataFrame:
     """Counts of positives and negatives scoring above each of ``thresholds``
     fixed thresholds: -1e-7, i/(thresholds-1) for 0 < i < thresholds-1, 1+1e-7.
 
     A histogram of at most thresholds+1 cells per group is aggregated (map
     side first), then each group's cells are turned into arrays ``tp`` and
-    ``fp`` indexed by threshold, with ``P`` and ``N``.
+    ``fp`` indexed by threshold, with ``P`` and ``N``. ``sums`` names further
+    values to add up over the group's rows in the same pass.
     """
+    sums = sums or {}
     steps = thresholds - 1
     s = F.col(score)
     inner = F.greatest(F.least(_grid_bucket(s, steps), F.lit(steps - 1)), F.lit(0))
     k = (s > F.lit(-1e-7)).cast("int") + inner + (s > F.lit(1 + 1e-7)).cast("int")
     hist = (clean.groupBy(*group_cols, k.alias("k"))
             .agg(F.sum((F.col(label) == 1).cast("bigint")).alias("pos"),
-                 F.sum((F.col(label) == 0).cast("bigint")).alias("neg")))
+                 F.sum((F.col(label) == 0).cast("bigint")).alias("neg"),
+                 *[F.sum(value).alias(name) for name, value in sums.items()]))
     cells = hist.groupBy(*group_cols).agg(
+        *[F.sum(name).alias(name) for name in sums],
         F.map_from_entries(F.collect_list(F.struct("k", "pos"))).alias("_pos"),
         F.map_from_entries(F.collect_list(F.struct("k", "neg"))).alias("_neg"))
     # above[i] = rows whose bucket k exceeds i, i.e. scores above threshold i.
@@ -209,7 +213,7 @@ def bucketed_curve(clean: DataFrame, group_cols: Sequence[str], thresholds: int
         return F.transform(F.sequence(F.lit(0), F.lit(thresholds - 1)),
                            lambda i: F.aggregate(F.slice(dense, i + 2, F.lit(thresholds) - i),
                                                  F.lit(0).cast("bigint"), lambda a, x: a + x))
-    return cells.select(*group_cols, above("_pos").alias("tp"), above("_neg").alias("fp"),
+    return cells.select(*group_cols, *sums, above("_pos").alias("tp"), above("_neg").alias("fp"),
                         F.aggregate(F.map_values("_pos"), F.lit(0).cast("bigint"), lambda a, x: a + x).alias("P"),
                         F.aggregate(F.map_values("_neg"), F.lit(0).cast("bigint"), lambda a, x: a + x).alias("N"))
 

@@ -4,16 +4,17 @@ MLlib's perceptron has no row weights, dropout or validation, so the
 networks are trained here by iterative parameter averaging (McDonald, Hall
 and Mann 2010; McMahan et al. 2017):
 
-* training rows are hashed into a fixed number of shards, the same for a table of any size, and cached;
+* training rows are hashed into a fixed number of shards, the same for a table of any size, packed
+  into blocks of single-precision numbers and cached;
 * every epoch the current weights and Adam moments are broadcast, each shard
-  runs mini-batch Adam over its own rows in one ``mapInPandas`` task, and the
+  runs mini-batch Adam over its own blocks in one ``mapInArrow`` task, and the
   shards' parameters are averaged by a Spark aggregate weighted by shard size;
-* the averaged network scores training and validation rows in Spark (an Arrow
-  pandas UDF), and the metrics are Spark aggregates; the validation PR area
-  drives early stopping, which keeps the best epoch's weights.
+* the averaged network scores the blocks of training and validation rows, and the
+  metrics are one Spark aggregate; the validation PR area drives early stopping,
+  which keeps the best epoch's weights.
 
 The shards share a mini-batch, so an epoch has as many steps as on one machine. A
-task reads its shard in chunks and never holds it whole. The NumPy code below is the
+task works on one block at a time. The NumPy code below is the
 per-task helper; Spark partitions, shuffles and aggregates the work.
 """
 
@@ -22,12 +23,12 @@ from __future__ import annotations
 import json
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle, keyword_only
+import pyarrow as pa
+from pyspark import StorageLevel, cloudpickle, keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -74,49 +75,44 @@ def unpack(flat: np.ndarray, inputs: int, hidden: Sequence[int]) -> list[tuple[n
     return out
 
 
+def precision(hidden: Sequence[int]) -> type:
+    """What a network computes in: hidden layers take half the time in single precision."""
+    return np.float32 if hidden else np.float64
+
+
 def forward(flat: np.ndarray, x: np.ndarray, hidden: Sequence[int], dropout: float = 0.0,
             rng: np.random.Generator | None = None):
-    """Class-1 probabilities; with ``rng`` given, inverted dropout after each hidden layer."""
-    layers = unpack(flat, x.shape[1], hidden)
-    acts, masks = [x], []
-    h = x
+    """Class-1 probabilities and each layer's input; with ``rng`` given, inverted dropout after each hidden layer."""
+    layers = unpack(flat.astype(x.dtype, copy=False), x.shape[1], hidden)
+    acts, h = [x], x
     for w, b in layers[:-1]:
-        h = np.maximum(h @ w + b, 0.0)
+        h = h @ w
+        h += b
+        np.maximum(h, 0, out=h)
         if rng is not None and dropout > 0:
-            keep = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
-            h = h * keep
-            masks.append(keep)
-        else:
-            masks.append(None)
+            h *= rng.random(h.shape, np.float32) >= dropout
+            h *= 1 / (1 - dropout)
         acts.append(h)
     w, b = layers[-1]
-    z = (h @ w + b)[:, 0]
-    p = 1.0 / (1.0 + np.exp(-np.clip(z, -60, 60)))
-    return p, acts, masks
-
-
-def loss_and_grad(flat: np.ndarray, x: np.ndarray, y: np.ndarray, sw: np.ndarray,
-                  hidden: Sequence[int], dropout: float = 0.0, rng=None):
-    """Mean of weighted binary cross-entropy over the batch, and its gradient."""
-    p, acts, masks = forward(flat, x, hidden, dropout, rng)
-    n = x.shape[0]
-    eps = 1e-7
-    pc = np.clip(p, eps, 1 - eps)
-    loss = float(np.sum(sw * -(y * np.log(pc) + (1 - y) * np.log(1 - pc))) / n)
-    layers = unpack(flat, x.shape[1], hidden)
-    delta = (sw * (p - y) / n)[:, None]
+    z = (h @ w + b)[:, 0].astype(np.float64)
+    return 1.0 / (1.0 + np.exp(-np.clip(z, -60, 60))), acts
+
+
+def gradient(flat: np.ndarray, x: np.ndarray, y: np.ndarray, sw: np.ndarray,
+             hidden: Sequence[int], dropout: float = 0.0, rng=None) -> np.ndarray:
+    """Gradient of the batch's mean weighted binary cross-entropy."""
+    p, acts = forward(flat, x, hidden, dropout, rng)
+    layers = unpack(flat.astype(x.dtype, copy=False), x.shape[1], hidden)
+    delta = (sw * (p - y) / x.shape[0])[:, None].astype(x.dtype)
     grads = []
     for li in range(len(layers) - 1, -1, -1):
-        w, _ = layers[li]
-        a = acts[li]
-        grads.append((a.T @ delta, delta.sum(axis=0)))
+        grads += [delta.sum(axis=0), (acts[li].T @ delta).ravel()]
         if li > 0:
-            delta = delta @ w.T
-            if masks[li - 1] is not None:
-                delta = delta * masks[li - 1]
-            delta = delta * (acts[li] > 0)
-    grads.reverse()
-    return loss, np.concatenate([np.concatenate([gw.ravel(), gb]) for gw, gb in grads])
+            delta = delta @ layers[li][0].T
+            delta *= acts[li] > 0  # neither cut off nor dropped
+            if rng is not None and dropout > 0:
+                delta *= 1 / (1 - dropout)
+    return np.concatenate(grads[::-1]).astype(np.float64)
 
 
 def adam_epoch(flat, m, v, t, x, y, sw, hidden, dropout, batch, lr, seed):
@@ -125,7 +121,7 @@ def adam_epoch(flat, m, v, t, x, y, sw, hidden, dropout, batch, lr, seed):
     order = rng.permutation(x.shape[0])
     for start in range(0, x.shape[0], batch):
         idx = order[start:start + batch]
-        _, g = loss_and_grad(flat, x[idx], y[idx], sw[idx], hidden, dropout, rng)
+        g = gradient(flat, x[idx], y[idx], sw[idx], hidden, dropout, rng)
         t += 1
         m = ADAM_B1 * m + (1 - ADAM_B1) * g
         v = ADAM_B2 * v + (1 - ADAM_B2) * g * g
@@ -159,19 +155,31 @@ class NetworkModel(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
         return df.withColumn(self.getOutputCol(), udf(arr))
 
 
+#: Rows scored at once, few enough for a processor's cache to hold their layers.
+SCORED_AT_ONCE = 2048
+
+
+def probabilities(flat: np.ndarray, x: np.ndarray, hidden: Sequence[int]) -> np.ndarray:
+    """Single-precision class-1 probabilities of any number of rows."""
+    x = x.astype(precision(hidden), copy=False)
+    parts = [forward(flat, x[i:i + SCORED_AT_ONCE], hidden)[0] for i in range(0, len(x), SCORED_AT_ONCE)]
+    return np.concatenate(parts or [np.empty(0)]).astype(np.float32)
+
+
 def network_udf(spark: SparkSession, flat: np.ndarray, hidden: Sequence[int]):
     """Arrow-batched scorer with the weights sent once per executor by broadcast."""
     bc = spark.sparkContext.broadcast(np.asarray(flat, dtype=np.float64))
     hidden = list(hidden)
 
-    @F.pandas_udf(FloatType())
-    def predict(features: pd.Series) -> pd.Series:
+    def predict(features):
         if len(features) == 0:
-            return pd.Series([], dtype=np.float32)
-        x = np.stack(features.to_numpy()).astype(np.float64)
-        p, _, _ = forward(bc.value, x, hidden)
-        return pd.Series(p.astype(np.float32))
-    return predict
+            return pa.array([], pa.float32())
+        return pa.array(probabilities(bc.value, _matrix(features), hidden))
+    return F.arrow_udf(predict, FloatType())
+
+
+def _matrix(rows: pa.ListArray) -> np.ndarray:
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
 # ---- distributed training --------------------------------------------------
@@ -212,42 +220,66 @@ class TrainedNetwork:
 #: Mini-batches that a task draws from rows held at once.
 CHUNK_BATCHES = 64
 
+BLOCK = "x binary, y binary"
+
+
+def _packed(size: int):
+    """Turns (x, y) rows into blocks of at least ``size`` rows, the last one excepted."""
+    def block(held: list) -> pa.RecordBatch:
+        x, y = (np.concatenate(column) for column in zip(*held))
+        return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()), pa.array([y.tobytes()], pa.binary())], ["x", "y"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            if batch.num_rows:
+                held.append((_matrix(batch.column(0)).astype(np.float32), batch.column(1).to_numpy(zero_copy_only=False).astype(np.float32)))
+            if sum(len(y) for _, y in held) >= size:
+                yield block(held)
+                held = []
+        if held:
+            yield block(held)
+    return run
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for x, y in zip(batch.column(0), batch.column(1)):
+            y = np.frombuffer(y.as_buffer(), np.float32)
+            yield np.frombuffer(x.as_buffer(), np.float32).reshape(len(y), -1), y
 
-def _shard_step(inputs: int, spec: NetworkSpec, state_bc, epoch: int, weights: tuple[float, float]):
+
+def _shard_step(spec: NetworkSpec, state_bc, epoch: int, weights: tuple[float, float]):
     hidden, dropout, batch, lr = list(spec.hidden), spec.dropout, max(1, spec.batch // spec.shards), spec.lr
     w0, w1 = weights
     seed = spec.seed
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        flat, m, v, t = state_bc.value
-        shard, n, held = TaskContext.get().partitionId(), 0, []
-
-        def learn(frames, state):
-            pdf = pd.concat(frames, ignore_index=True)
-            y = pdf["y"].to_numpy(dtype=np.float64)
-            return adam_epoch(*state, np.stack(pdf["x"].to_numpy()).astype(np.float64), y, np.where(y == 1, w1, w0), hidden,
-                              dropout, batch, lr, [seed, epoch, shard, n])
-
-        state = flat.copy(), m.copy(), v.copy(), t
-        for frame in batches:
-            held.append(frame)
-            if sum(map(len, held)) >= CHUNK_BATCHES * batch:
-                state = learn(held, state)
-                n, held = n + sum(map(len, held)), []
-        if sum(map(len, held)):
-            state = learn(held, state)
-            n += sum(map(len, held))
+        state, shard, n = state_bc.value, TaskContext.get().partitionId(), 0
+        for x, y in _unpacked(batches):
+            state = adam_epoch(*state, x.astype(precision(hidden)), y.astype(np.float64), np.where(y == 1, w1, w0), hidden,
+                               dropout, batch, lr, [seed, epoch, shard, n])
+            n += len(y)
         if not n:
             return
-        flat, m, v, t2 = state
-        k = flat.size
-        slots = np.concatenate([np.arange(3 * k), [-1, -2]]).astype(np.int64)
-        values = np.concatenate([flat * n, m * n, v * n, [n, t2 * n]])
-        yield pd.DataFrame({"slot": slots, "value": values})
+        flat, m, v, t = state
+        slots = np.concatenate([np.arange(3 * flat.size), [-1, -2]]).astype(np.int64)
+        values = np.concatenate([flat * n, m * n, v * n, [n, t * n]])
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(values)], ["slot", "value"])
     return run
 
 
+def _scored(blocks: DataFrame, flat_bc, hidden: Sequence[int], split: str) -> DataFrame:
+    """``split``, ``label`` and ``probability`` of every row in the blocks."""
+    hidden = list(hidden)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x, y in _unpacked(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(y), pa.array(probabilities(flat_bc.value[0], x, hidden))], ["label", "probability"])
+    return blocks.mapInArrow(run, "label float, probability float").select(F.lit(split).alias("split"), "label", "probability")
+
+
 def _average(parts: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Size-weighted mean of every shard's parameters, as one Spark aggregate."""
     rows = parts.groupBy("slot").agg(F.sum("value").alias("value")).collect()
@@ -269,18 +301,15 @@ def epoch_metrics(scored: DataFrame, weights: tuple[float, float]) -> dict[str,
     sw = F.when(F.col("split") == "train", F.when(y == 1, F.lit(w1)).otherwise(F.lit(w0))).otherwise(F.lit(1.0))
     pred = F.col("probability") >= 0.5
     pos = y == 1
-    agg = scored.groupBy("split").agg(
-        F.avg(ce * sw).alias("loss"),
-        F.count_if(pred & pos).alias("tp"), F.count_if(pred & ~pos).alias("fp"),
-        F.count_if(~pred & pos).alias("fn"))
-    agg = agg.select("split", "loss",
-                     ratio(F.col("tp"), F.col("tp") + F.col("fp"), 0.0).alias("precision"),
-                     ratio(F.col("tp"), F.col("tp") + F.col("fn"), 0.0).alias("recall"))
-    grid = grid_areas(bucketed_curve(scored, ["split"]), ["split"])
-    out: dict[str, dict[str, float]] = {}
-    for r in agg.join(grid, "split", "left").collect():
-        out[r["split"]] = r.asDict()
-    return out
+    sums = {"scored_rows": F.lit(1), "total_loss": ce * sw, "hits": (pred & pos).cast("int"), "false_alarms": (pred & ~pos).cast("int"),
+            "missed": (~pred & pos).cast("int")}
+    curve = bucketed_curve(scored, ["split"], sums=sums)
+    hits = F.col("hits")
+    found = grid_areas(curve, ["split", *sums]).select(
+        "split", "bucketed_auc_roc", "bucketed_auc_pr", (F.col("total_loss") / F.col("scored_rows")).alias("loss"),
+        ratio(hits, hits + F.col("false_alarms"), 0.0).alias("precision"),
+        ratio(hits, hits + F.col("missed"), 0.0).alias("recall"))
+    return {r["split"]: r.asDict() for r in found.collect()}
 
 
 def train_network(rows: DataFrame, spec: NetworkSpec, weights: tuple[float, float],
@@ -300,9 +329,12 @@ def train_network(rows: DataFrame, spec: NetworkSpec, weights: tuple[float, floa
     if n_train == 0:
         raise ValueError("no training rows")
     place = F.xxhash64(F.lit(f"shard:{spec.seed}"), F.col(key))
-    sharded = train.repartition(spec.shards, place).sortWithinPartitions(place).persist()
-    held = base.filter(F.col("split").isin("train", "validation")).persist()
-    inputs = len(held.select("x").first()["x"])
+    pack = _packed(CHUNK_BATCHES * max(1, spec.batch // spec.shards))
+    sharded = (train.repartition(spec.shards, place).sortWithinPartitions(place).select("x", "y")
+               .mapInArrow(pack, BLOCK).persist(StorageLevel.MEMORY_AND_DISK))
+    held = (base.filter(F.col("split") == "validation").select("x", "y")
+            .mapInArrow(pack, BLOCK).persist(StorageLevel.MEMORY_AND_DISK))
+    inputs = len(train.select("x").first()["x"])
     k = param_count(inputs, spec.hidden)
     flat = init_params(inputs, spec.hidden, spec.seed)
     m, v, t = np.zeros(k), np.zeros(k), 0
@@ -312,13 +344,13 @@ def train_network(rows: DataFrame, spec: NetworkSpec, weights: tuple[float, floa
     try:
         for epoch in range(1, spec.epochs + 1):
             state = spark.sparkContext.broadcast((flat, m, v, t))
-            parts = sharded.select("x", "y").mapInPandas(_shard_step(inputs, spec, state, epoch, weights),
-                                                         out_schema)
+            parts = sharded.mapInArrow(_shard_step(spec, state, epoch, weights), out_schema)
             flat, m, v, t = _average(parts, k)
             state.unpersist()
-            udf = network_udf(spark, flat, spec.hidden)
-            scored = held.select("split", F.col("y").alias("label"), udf(F.col("x")).alias("probability"))
-            met = epoch_metrics(scored, weights)
+            state = spark.sparkContext.broadcast((flat,))
+            scored = [_scored(blocks, state, spec.hidden, split) for split, blocks in (("train", sharded), ("validation", held))]
+            met = epoch_metrics(scored[0].unionByName(scored[1]), weights)
+            state.unpersist()
             tr, va = met.get("train", {}), met.get("validation", {})
             val_pr = va.get("bucketed_auc_pr")
             history.append((spec.name, epoch, tr.get("loss"), tr.get("bucketed_auc_roc"), tr.get("bucketed_auc_pr"),

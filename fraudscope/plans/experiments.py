@@ -232,10 +232,13 @@ def network_specs(epochs: int = 20, batch: int = 4096, lr: float = 1e-3, seed: i
             NetworkSpec("net_mlp", (128, 64), 0.2, epochs, batch, lr, 3, seed, shards)]
 
 
-def prepare_network_rows(raw: DataFrame, seed: int = 42, fill_missing: bool = True):
+def prepare_network_rows(raw: DataFrame, seed: int = 42, fill_missing: bool = True, kept: ExitStack | None = None):
     """Rows of the network job: exact split, validation holdout, fitted local
-    preprocessing and single-precision feature arrays ``x``."""
-    split, quotas = prepare_local(raw, seed)
+    preprocessing and single-precision feature arrays ``x``.
+
+    ``kept`` holds what they are made from, as in ``prepare_local``.
+    """
+    split, quotas = prepare_local(raw, seed, kept)
     held = validation_holdout(split, "trans_num", 0.2, seed)
     train = held.filter(F.col("split") != "test")  # validation rows too, as in the GLM job
     prep = Pipeline(stages=local_preprocessing(fill_missing=fill_missing)).fit(train)
@@ -256,11 +259,12 @@ def neural_experiment(raw: DataFrame, out: str | None = None, seed: int = 42, ep
     preprocessing under ``out/models`` and the training history under
     ``out/history``.
     """
-    rows, prep, quotas = prepare_network_rows(raw, seed)
-    rows = rows.persist()
+    with ExitStack() as kept:
+        rows, prep, quotas = prepare_network_rows(raw, seed, kept=kept)
+        rows = rows.persist()
+        weights = balanced_weights(rows.filter(F.col("split") == "train"))
     spark = raw.sparkSession
     try:
-        weights = balanced_weights(rows.filter(F.col("split") == "train"))
         nets = [train_network(rows, spec, weights, label="label") for spec in
                 network_specs(epochs, batch, lr, seed, shards)]
         test = rows.filter(F.col("split") == "test")

@@ -136,10 +136,11 @@ def fit_model_chain(spark: SparkSession, folder: str) -> DataFrame:
 # ---- networks ------------------------------------------------------------------------
 
 def _networks(spark: SparkSession, folder: str, names: tuple[str, ...], seed: int = 42):
-    rows, prep, _ = experiments.prepare_network_rows(_raw(spark, folder), seed)
-    rows = rows.persist()
-    try:
+    with ExitStack() as kept:
+        rows, _, _ = experiments.prepare_network_rows(_raw(spark, folder), seed, kept=kept)
+        rows = rows.persist()
         weights = balance.balanced_weights(rows.filter(F.col("split") == "train"))
+    try:
         specs = [s for s in experiments.network_specs(seed=seed) if s.name in names]
         nets = [neural.train_network(rows, spec, weights, label="label") for spec in specs]
     finally:
